@@ -1,0 +1,63 @@
+"""Keyed tables kept as immutable Parquet snapshots.
+
+Each merge writes a complete new snapshot under ``<root>/version=N`` and never
+rewrites or deletes an earlier one, so a failed merge leaves the previous snapshot
+readable and a re-run of the same merge produces the same rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Highest snapshot number under ``root``; None when there is none."""
+    try:
+        row = spark.read.parquet(root).agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row.v is None else int(row.v)
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The latest snapshot's rows (without the version column), or None."""
+    version = latest_version(spark, root)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{root}/version={version}")
+
+
+def merge_snapshot(spark: SparkSession, root: str, incoming: DataFrame,
+                   combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write ``combine(current ∪ incoming)`` as the next snapshot and return it read back.
+
+    ``combine`` must reduce the union to one row per key and be idempotent, so that
+    merging the same rows again changes nothing.
+    """
+    current = read_current(spark, root)
+    union = incoming if current is None else current.unionByName(incoming.select(*current.columns))
+    version = (latest_version(spark, root) or 0) + 1
+    combine(union).write.mode("errorifexists").parquet(f"{root}/version={version}")
+    return spark.read.parquet(f"{root}/version={version}")
+
+
+def keep_first_by(order_col: str, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reducer keeping, per key, the row with the smallest ``order_col``."""
+    def reduce(df: DataFrame) -> DataFrame:
+        others = [c for c in df.columns if c not in keys]
+        kept = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_row"))
+        return kept.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+    return reduce
+
+
+def replace_by_key(incoming: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """Reducer for upserts: rows of ``incoming`` replace current rows with the same key."""
+    def reduce(union: DataFrame) -> DataFrame:
+        fresh = incoming.select(*union.columns)
+        stale = union.join(fresh.select(*keys).distinct(), list(keys), "left_anti")
+        return stale.unionByName(fresh).distinct()
+    return reduce
