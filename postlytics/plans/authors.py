@@ -10,6 +10,7 @@ from postlytics.operators import posts as P
 from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import timed_english
 from postlytics.plans.sentiment import word_sets
+from postlytics.plans.sql_fragments import FEED_TS, scored_cte, timed_english_sql
 from postlytics.sources import snapshots
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
@@ -58,3 +59,29 @@ def dedupe_archive_posts(spark: SparkSession, tables_dir: str, table_root: str |
     """Merge the whole archive into the post table and return the table."""
     root = table_root or run_dir(spark, "posts-table")
     return merge_posts(spark, read_table(spark, tables_dir, "tweets"), root)
+
+
+# Reference SQL (DuckDB) restating each job above.
+FOLLOWED_ACTIVITY_SQL = """WITH p AS (SELECT DISTINCT id, "user".id AS u, in_reply_to_user_id AS r,
+  retweeted_status."user".id AS s FROM tweets WHERE id IS NOT NULL)
+SELECT f.account_id, f.screen_name,
+  (SELECT count(DISTINCT id) FROM p WHERE u = f.account_id) AS posts_by,
+  (SELECT count(DISTINCT id) FROM p WHERE r = f.account_id) AS replies_to,
+  (SELECT count(DISTINCT id) FROM p WHERE s = f.account_id) AS reposts_of
+FROM followed_accounts f"""
+TOP_AUTHORS_SQL = f"""WITH p AS (SELECT CAST({FEED_TS.format(c='created_at')} + INTERVAL 5 HOUR AS DATE) AS day,
+  "user".id AS user_id, id FROM tweets WHERE id IS NOT NULL AND "user".id IS NOT NULL
+  AND {FEED_TS.format(c='created_at')} IS NOT NULL),
+c AS (SELECT day, user_id, count(DISTINCT id) AS posts FROM p GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY posts DESC, user_id) AS rank FROM c)
+SELECT day, CAST(rank AS INTEGER) AS rank, user_id, posts FROM r WHERE rank <= 10"""
+AUTHOR_SENTIMENT_SQL = f"""WITH {scored_cte(timed_english_sql())}
+SELECT CAST(local AS DATE) AS day, "user".id AS account_id, count(*) AS posts,
+  count(*) FILTER (WHERE score > 0) AS positive, count(*) FILTER (WHERE score < 0) AS negative,
+  avg(score) AS mean_score
+FROM scored WHERE "user".id IN (SELECT account_id FROM followed_accounts) GROUP BY 1, 2"""
+DUPLICATE_IDS_SQL = """SELECT id, count(*) AS copies, count(DISTINCT dt) AS days, min(dt) AS first_dt, max(dt) AS last_dt
+FROM tweets WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
+DEDUPED_POSTS_SQL = """SELECT DISTINCT ON (id) id, created_at, lang, text, "user".id AS user_id,
+  "user".screen_name AS screen_name, in_reply_to_user_id AS reply_to, retweeted_status.id AS repost_of, dt
+FROM tweets WHERE id IS NOT NULL ORDER BY id, dt"""

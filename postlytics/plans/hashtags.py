@@ -11,6 +11,7 @@ from postlytics.operators.common import broadcast_if_small, collect_small
 from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import filter_english_posts, timed_english
 from postlytics.plans.sentiment import word_sets
+from postlytics.plans.sql_fragments import CARRIED, HASHTAGS, TRIMMED, WHOLE_TAG, scored_cte, timed_english_sql
 from postlytics.sources.tables import read_table
 from postlytics.sources.wordlists import load_trends as _load_trends
 
@@ -140,3 +141,48 @@ def repost_share_daily(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
     daily = flagged.groupBy(F.to_date("local").alias("day")).agg(
         F.count(F.lit(1)).alias("posts"), F.sum("is_rt").cast("bigint").alias("reposts"))
     return daily.withColumn("pct_repost", F.bround(F.try_divide(F.col("reposts") * 100.0, F.col("posts")), 2))
+
+
+# Reference SQL (DuckDB) restating each job above, for the default tag.
+_TAGGED = f"SELECT *, {HASHTAGS.format(t='text')} AS tags FROM ({timed_english_sql()})"
+_FLAGS = (f"CAST(contains(text, 'RT') AS INTEGER) AS is_rt, 1 - CAST(contains(text, 'RT') AS INTEGER) AS is_original, "
+          f"CAST(starts_with({TRIMMED.format(t='text')}, '@') AS INTEGER) AS directed")
+_MATCHED = (f"SELECT *, {_FLAGS} FROM ({_TAGGED}) "
+            f"WHERE len(list_filter(tags, lambda t: {WHOLE_TAG.format(t='t', tag=DEFAULT_TAG)})) > 0")
+_SUMMARY_COLS = """count(*) AS total, CAST(coalesce(sum(is_original), 0) AS BIGINT) AS originals,
+  CAST(coalesce(sum(is_rt), 0) AS BIGINT) AS reposts, CAST(coalesce(sum(directed), 0) AS BIGINT) AS directed,
+  round_even(100.0 * sum(is_original) / nullif(count(*), 0), 2) AS pct_original,
+  round_even(100.0 * sum(is_rt) / nullif(count(*), 0), 2) AS pct_repost"""
+POST_HASHTAGS_SQL = f"SELECT id AS post_id, {HASHTAGS.format(t='text')} AS tags FROM tweets WHERE text IS NOT NULL AND lang = 'en'"
+REPOST_FLAGS_SQL = ("SELECT id AS post_id, CAST(contains(text, 'RT') AS INTEGER) AS is_rt, "
+                    "1 - CAST(contains(text, 'RT') AS INTEGER) AS is_original FROM tweets WHERE text IS NOT NULL AND lang = 'en'")
+TAG_POSTS_SQL = f"SELECT id AS post_id, text, local AS created_at FROM ({_MATCHED})"
+TAG_SUBSTRING_POSTS_SQL = (f"SELECT id AS post_id, text, local AS created_at FROM ({_TAGGED}) "
+                           f"WHERE len(list_filter(tags, lambda t: contains(t, '{DEFAULT_TAG}'))) > 0")
+TAG_SUMMARY_SQL = f"SELECT {_SUMMARY_COLS} FROM ({_MATCHED})"
+TAG_TYPE_COUNTS_SQL = (f"SELECT CASE WHEN is_rt = 1 THEN 'Re-tweets' ELSE 'Original' END AS tweet_type, count(*) AS n "
+                       f"FROM ({_MATCHED}) GROUP BY 1")
+TAG_HOURLY_SQL = (f"SELECT date_trunc('hour', local) AS hour, CAST(sum(is_rt) AS BIGINT) AS retweets, "
+                  f"CAST(sum(is_original) AS BIGINT) AS originals FROM ({_MATCHED}) GROUP BY 1")
+TAG_HOURLY_LONG_SQL = (f"SELECT hour, 'Re-tweets' AS variable, retweets AS value FROM ({TAG_HOURLY_SQL}) UNION ALL "
+                       f"SELECT hour, 'Original', originals FROM ({TAG_HOURLY_SQL})")
+TAG_FIRST_SEEN_SQL = (f"SELECT min(local) AS first_seen, strftime(min(local), '%a %b-%d, %Y  %H:%M:%S PKT') AS label "
+                      f"FROM ({_MATCHED})")
+TAG_REPORT_SQL = (f"SELECT '{DEFAULT_TAG}' AS tag, {_SUMMARY_COLS}, "
+                  f"strftime(min(local), '%a %b-%d, %Y  %H:%M:%S PKT') AS first_seen_label FROM ({_MATCHED})")
+ALL_TAG_SUMMARY_SQL = (f"SELECT tag, {_SUMMARY_COLS} FROM (SELECT *, {_FLAGS}, unnest({CARRIED.format(tags='tags')}) AS tag "
+                       f"FROM ({_TAGGED})) GROUP BY tag")
+TRENDING_TAGS_SQL = f"""WITH p AS (
+  SELECT date_trunc('hour', local) + to_minutes(CAST(15 * (minute(local) // 15) AS BIGINT)) AS period_start,
+         unnest(list_distinct(tags)) AS tag FROM ({_TAGGED})),
+c AS (SELECT period_start, tag, count(*) AS posts FROM p GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY period_start ORDER BY posts DESC, tag) AS rank FROM c)
+SELECT period_start, CAST(rank AS INTEGER) AS rank, tag, posts FROM r WHERE rank <= 35"""
+TRENDS_SQL = "SELECT line_no, term FROM trend_terms"
+REPOST_SHARE_SQL = f"""SELECT CAST(local AS DATE) AS day, count(*) AS posts, CAST(sum(is_rt) AS BIGINT) AS reposts,
+  round_even(100.0 * sum(is_rt) / count(*), 2) AS pct_repost
+FROM (SELECT *, {_FLAGS} FROM ({timed_english_sql()})) GROUP BY 1"""
+TAG_SENTIMENT_DAILY_SQL = f"""WITH {scored_cte(timed_english_sql())},
+tagged AS (SELECT CAST(local AS DATE) AS day, score, unnest({CARRIED.format(tags=HASHTAGS.format(t='text'))}) AS tag FROM scored)
+SELECT day, tag, count(*) FILTER (WHERE score > 0) AS positive, count(*) FILTER (WHERE score < 0) AS negative,
+  count(*) FILTER (WHERE score = 0) AS neutral, avg(score) AS mean_score FROM tagged GROUP BY 1, 2"""

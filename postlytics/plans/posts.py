@@ -10,6 +10,7 @@ from postlytics.functions.text import clean_text, split_tokens
 from postlytics.functions.times import (export_label, first_seen_label, hour_label,
                                         local_time, parse_feed_time)
 from postlytics.operators import posts as P
+from postlytics.plans.sql_fragments import CLEAN, FEED_TS, TOKENS, TRIMMED, timed_english_sql
 from postlytics.sources.tables import read_table
 
 
@@ -86,3 +87,22 @@ def directed_posts(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -
 def export_labels(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Alias of :func:`format_time_labels` kept for readers of the export format."""
     return format_time_labels(spark, tables_dir, tz)
+
+
+# Reference SQL (DuckDB) restating each job above.
+
+ENGLISH_POSTS_SQL = "SELECT id AS post_id, text, created_at FROM tweets WHERE text IS NOT NULL AND lang = 'en'"
+POSTS_WITH_TIME_TEXT_SQL = ENGLISH_POSTS_SQL + " AND created_at IS NOT NULL AND created_at <> ''"
+PARSED_POST_TIME_SQL = f"SELECT id, created_at, {FEED_TS.format(c='created_at')} AS ts FROM tweets"
+LOCALIZED_POST_TIME_SQL = f"SELECT id, ts, ts + INTERVAL 5 HOUR AS local FROM ({PARSED_POST_TIME_SQL})"
+TIME_LABELS_SQL = f"""SELECT id,
+  strftime(ts + INTERVAL 5 HOUR, '%a %b %d %H:%M:%S +0500 %Y') AS export_label,
+  strftime(ts + INTERVAL 5 HOUR, '%a %b-%d, %Y  %H:%M:%S PKT') AS first_seen_label,
+  strftime(ts + INTERVAL 5 HOUR, '%b-%d, %I%p') AS hour_label
+FROM ({PARSED_POST_TIME_SQL}) WHERE ts IS NOT NULL"""
+CLEANED_TEXT_SQL = f"SELECT post_id, text, {CLEAN.format(t='text')} AS clean FROM ({ENGLISH_POSTS_SQL})"
+POST_TOKENS_SQL = f"SELECT post_id, {TOKENS.format(c='clean')} AS tokens FROM ({CLEANED_TEXT_SQL})"
+RECENT_POSTS_SQL = f"""SELECT id AS post_id, text, local AS created_at FROM ({timed_english_sql()})
+WHERE local > TIMESTAMP '2024-04-03 05:00:00' - INTERVAL 5 MINUTE"""
+DIRECTED_POSTS_SQL = f"""SELECT id AS post_id, text, local AS created_at FROM ({timed_english_sql()})
+WHERE starts_with({TRIMMED.format(t='text')}, '@')"""

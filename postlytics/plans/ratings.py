@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import ratings as R
 from postlytics.plans.posts import filter_english_posts
+from postlytics.plans.sql_fragments import scored_cte
 from postlytics.operators.sentiment import WordSets
 from postlytics.plans.sentiment import load_lexicon_normalized, word_sets
 from postlytics.sources.tables import read_table
@@ -33,3 +34,20 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str) -> R.ClassifierRe
 def learned_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post_id, predicted, held_out) for every distinct English post."""
     return sentiment_classifier(spark, tables_dir).predictions
+
+
+# Reference SQL (DuckDB) restating each job above.
+RATING_CONSENSUS_SQL = r"""WITH r AS (SELECT DISTINCT post_id, rater,
+    lower(regexp_replace(rating, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')) AS rating FROM rated_posts),
+v AS (SELECT post_id, rating, count(*) AS n FROM r GROUP BY 1, 2),
+m AS (SELECT post_id, sum(n) AS votes, max(n) AS top FROM v GROUP BY 1)
+SELECT m.post_id, CAST(m.votes AS BIGINT) AS votes,
+  CASE WHEN count(*) = 1 THEN any_value(v.rating) END AS rating
+FROM m JOIN v ON v.post_id = m.post_id AND v.n = m.top GROUP BY m.post_id, m.votes"""
+_DISTINCT_ENGLISH = ("SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT ON (id) * FROM tweets "
+                     "WHERE text IS NOT NULL AND lang = 'en' AND id IS NOT NULL ORDER BY id)")
+LEXICON_AGREEMENT_SQL = f"""WITH {scored_cte(_DISTINCT_ENGLISH)},
+c AS ({RATING_CONSENSUS_SQL})
+SELECT c.rating, CASE WHEN s.score > 0 THEN 'positive' WHEN s.score < 0 THEN 'negative' ELSE 'neutral' END AS predicted,
+  count(*) AS n
+FROM c JOIN scored s ON s.id = c.post_id WHERE c.rating IS NOT NULL GROUP BY 1, 2"""

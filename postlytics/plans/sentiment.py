@@ -11,6 +11,7 @@ from postlytics import DEFAULT_TZ
 from postlytics.operators import posts as P
 from postlytics.operators import sentiment as S
 from postlytics.plans.posts import filter_english_posts, timed_english
+from postlytics.plans.sql_fragments import CLEAN, LEXICON_CTE, TOKENS, english_rows, scored_cte
 from postlytics.sources import wordlists as W
 from postlytics.sources.tables import read_table
 
@@ -90,3 +91,32 @@ def recent_minute_counts(spark: SparkSession, tables_dir: str, now: str = "2024-
 def scored_archive_rows(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """(score, text, created_at label, sentiment) of each non-neutral English post."""
     return S.batch_scored_rows(timed_english(spark, tables_dir, tz), word_sets(spark, tables_dir), tz)
+
+
+# Reference SQL (DuckDB) restating each job above.
+LEXICON_SQL = f"WITH {LEXICON_CTE} SELECT word, polarity FROM lex"
+NORMALIZED_LEXICON_SQL = f"""WITH {LEXICON_CTE}
+SELECT DISTINCT {CLEAN.format(t='word')} AS word, polarity FROM lex WHERE {CLEAN.format(t='word')} <> ''"""
+EXTENDED_LEXICON_SQL = f"""WITH {LEXICON_CTE}
+SELECT word, polarity FROM lex UNION
+SELECT * FROM (VALUES {", ".join(f"('{w}', 'positive')" for w in EXTRA_POSITIVE)},
+                      {", ".join(f"('{w}', 'negative')" for w in EXTRA_NEGATIVE)}) AS t(word, polarity)"""
+POST_SCORES_SQL = f"WITH {scored_cte(english_rows())} SELECT id AS post_id, text, score FROM scored"
+POST_LABELS_SQL = f"""WITH {scored_cte(english_rows())}
+SELECT id AS post_id, score, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment
+FROM scored WHERE score <> 0"""
+SCORE_HISTOGRAM_SQL = f"WITH {scored_cte(english_rows())} SELECT score, count(*) AS posts FROM scored GROUP BY score"
+WORD_HITS_SQL = f"""WITH {scored_cte(english_rows())}
+SELECT lex.word, lex.polarity, count(*) AS hits, count(DISTINCT toks.rid) AS posts
+FROM toks JOIN lex ON lex.word = toks.tok GROUP BY lex.word, lex.polarity"""
+TOKEN_MATCHES_SQL = f"""WITH {LEXICON_CTE},
+posts AS ({english_rows()}),
+t AS (SELECT id AS post_id, {TOKENS.format(c=CLEAN.format(t='text'))} AS tokens FROM posts),
+u AS (SELECT post_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) - 1 AS position FROM t)
+SELECT post_id, CAST(position AS INTEGER) AS position, token,
+  CASE WHEN p = 1 AND n = 1 THEN 'both' WHEN p = 1 THEN 'positive' WHEN n = 1 THEN 'negative' ELSE 'none' END AS match
+FROM u LEFT JOIN lexw ON lexw.word = u.token"""
+MINUTE_SENTIMENT_SQL = f"""WITH {scored_cte(english_rows("AND " + "created_at IS NOT NULL"))}
+SELECT date_trunc('minute', local) AS dt, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment,
+  count(*) AS counter
+FROM scored WHERE ts IS NOT NULL AND score <> 0 GROUP BY 1, 2"""
