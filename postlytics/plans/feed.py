@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
-from postlytics.functions.times import parse_feed_time
 from postlytics.operators.common import collect_small
 from postlytics.sources.feed import involves, posts_of, quarantine_reason, with_parsed
 from postlytics.sources.tables import read_table
@@ -130,5 +129,34 @@ def scan_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1
         corrupt.alias("corrupt"))
 
 
-def parse_time_column(df: DataFrame, col: str = "created_at") -> DataFrame:
-    return df.withColumn("ts", parse_feed_time(F.col(col)))
+# Reference SQL (DuckDB) restating the batch jobs above.
+_LINE_KIND = r"""CASE WHEN regexp_full_match(line, '[ \t\n\x0B\f\r]*') THEN 'empty'
+  WHEN NOT coalesce(json_valid(line), false) OR json_type(line) <> 'OBJECT' THEN 'malformed'
+  WHEN json_exists(line, '$.delete') THEN 'delete'
+  WHEN json_exists(line, '$.limit') THEN 'limit' ELSE 'post' END"""
+_FEED_TS = "try_strptime(line ->> '$.created_at', '%a %b %d %H:%M:%S +0000 %Y')"
+LINE_KINDS_SQL = f"SELECT folder, {_LINE_KIND} AS kind, count(*) AS lines FROM feed_lines GROUP BY 1, 2"
+QUARANTINE_SQL = f"""SELECT folder, file_name, landed_at, line, reason FROM (
+  SELECT *, CASE WHEN kind = 'empty' THEN 'empty' WHEN kind = 'malformed' THEN 'malformed'
+    WHEN kind = 'delete' THEN 'delete_notice' WHEN kind = 'limit' THEN 'limit_notice'
+    WHEN (line ->> '$.text') IS NULL THEN 'no_text' WHEN {_FEED_TS} IS NULL THEN 'bad_time' END AS reason
+  FROM (SELECT *, {_LINE_KIND} AS kind FROM feed_lines)) WHERE reason IS NOT NULL"""
+LATE_POSTS_SQL = f"""WITH p AS (SELECT folder, CAST(floor(epoch(landed_at) - epoch({_FEED_TS})) AS BIGINT) AS delay
+  FROM (SELECT *, {_LINE_KIND} AS kind FROM feed_lines)
+  WHERE kind = 'post' AND (line ->> '$.text') IS NOT NULL AND {_FEED_TS} IS NOT NULL)
+SELECT folder, count(*) AS posts, count(*) FILTER (WHERE delay > 300) AS late_5m,
+  count(*) FILTER (WHERE delay > 86400) AS late_1d, max(delay) AS max_delay_s FROM p GROUP BY folder"""
+_TOPIC_POSTS = f"""SELECT *, value AS line FROM topic_messages WHERE topic = 'followed-posts'"""
+_TOPIC_KINDED = f"SELECT * FROM (SELECT *, {_LINE_KIND} AS kind FROM ({_TOPIC_POSTS})) WHERE kind = 'post'"
+TOPIC_AUTHOR_POSTS_SQL = f"""SELECT epoch_us(arrival) / 1000000.0 AS time, line ->> '$.user.screen_name' AS username,
+  line ->> '$.text' AS tweet FROM ({_TOPIC_KINDED}) WHERE (line ->> '$.text') IS NOT NULL"""
+_HOW = """CASE WHEN CAST(line ->> '$.user.id' AS BIGINT) IN (SELECT account_id FROM followed_accounts) THEN 'by'
+  WHEN CAST(line ->> '$.in_reply_to_user_id' AS BIGINT) IN (SELECT account_id FROM followed_accounts) THEN 'reply'
+  WHEN CAST(line ->> '$.retweeted_status.user.id' AS BIGINT) IN (SELECT account_id FROM followed_accounts) THEN 'repost'
+  END"""
+FOLLOWED_TOPIC_POSTS_SQL = f"""SELECT msg_offset, part_no, CAST(line ->> '$.id' AS BIGINT) AS post_id,
+  CAST(line ->> '$.user.id' AS BIGINT) AS user_id, how
+FROM (SELECT *, {_HOW} AS how FROM ({_TOPIC_KINDED})) WHERE how IS NOT NULL"""
+PUBLISHED_POSTS_SQL = f"""SELECT CAST(NULL AS VARCHAR) AS key, line AS value
+FROM (SELECT *, {_LINE_KIND} AS kind, {_HOW} AS how FROM feed_lines)
+WHERE kind = 'post' AND (line ->> '$.text') IS NOT NULL AND how IS NOT NULL"""
