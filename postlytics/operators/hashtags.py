@@ -6,6 +6,8 @@ matching post is one row; repeats of a post row count each time.
 
 from __future__ import annotations
 
+import re
+
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -125,20 +127,31 @@ def trending(timed_posts: DataFrame, every_minutes: int = 15, k: int = 35) -> Da
 
 
 def term_volume(timed_posts: DataFrame, terms: list[tuple[int, str]]) -> DataFrame:
-    """(line_no, posts) for a small list of (line_no, term): whole-tag matches for '#'
-    terms, case-insensitive text containment otherwise. One pass over the posts."""
-    tags = extract_hashtags(F.col("text"))
-    lowered = F.lower(F.col("text"))
-    hits = []
-    for line_no, term in terms:
-        if term.startswith("#"):
-            test = has_whole_tag(tags, term)
-        else:
-            test = lowered.contains(term.lower())
-        hits.append(F.when(test, F.lit(line_no)))
-    if not hits:
-        return timed_posts.sparkSession.createDataFrame([], "line_no int, posts bigint")
-    matched = timed_posts.select(F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("line_no"))
+    """(line_no, posts) for a small list of (line_no, term).
+
+    A '#' term counts posts carrying it as a whole tag; any other term counts posts
+    whose lower-cased text contains it. For a term that is '#' plus letters, digits
+    and underscores, a whole-tag match means exactly that the term is one of the
+    post's carried tag cores, so those terms are an equi-join on the exploded cores
+    (one row per post and distinct core). The remaining terms are tested per post.
+    """
+    spark = timed_posts.sparkSession
+    core_terms = [(n, t) for n, t in terms if re.fullmatch(r"#[\w]+", t)]
+    other_terms = [(n, t) for n, t in terms if (n, t) not in core_terms]
+    parts = []
+    if core_terms:
+        wanted = spark.createDataFrame(core_terms, "line_no int, tag string")
+        cores = timed_posts.select(F.explode(carried_tags(extract_hashtags(F.col("text")))).alias("tag"))
+        parts.append(cores.join(F.broadcast(wanted), "tag").select("line_no"))
+    if other_terms:
+        tagged = timed_posts.select(extract_hashtags(F.col("text")).alias("tags"),
+                                    F.lower(F.col("text")).alias("lowered"))
+        hits = [F.when(has_whole_tag(F.col("tags"), t) if t.startswith("#")
+                       else F.col("lowered").contains(t.lower()), F.lit(n)) for n, t in other_terms]
+        parts.append(tagged.select(F.explode(F.filter(F.array(*hits), lambda x: x.isNotNull())).alias("line_no")))
+    if not parts:
+        return spark.createDataFrame([], "line_no int, posts bigint")
+    matched = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     return matched.groupBy("line_no").agg(F.count(F.lit(1)).alias("posts"))
 
 

@@ -106,3 +106,5 @@ RECENT_POSTS_SQL = f"""SELECT id AS post_id, text, local AS created_at FROM ({ti
 WHERE local > TIMESTAMP '2024-04-03 05:00:00' - INTERVAL 5 MINUTE"""
 DIRECTED_POSTS_SQL = f"""SELECT id AS post_id, text, local AS created_at FROM ({timed_english_sql()})
 WHERE starts_with({TRIMMED.format(t='text')}, '@')"""
+POST_ENTITY_HASHTAGS_SQL = ("SELECT id AS post_id, text, created_at, entities.hashtags AS hashtags "
+                            "FROM tweets WHERE text IS NOT NULL AND lang = 'en'")

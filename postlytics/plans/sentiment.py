@@ -14,6 +14,7 @@ from postlytics.plans.posts import filter_english_posts, timed_english
 from postlytics.plans.sql_fragments import CLEAN, LEXICON_CTE, TOKENS, english_rows, scored_cte
 from postlytics.sources import wordlists as W
 from postlytics.sources.tables import read_table
+from postlytics.sources.workspace import run_dir
 
 # Domain terms that the live scorer adds to the word lists before scoring.
 EXTRA_POSITIVE = ("upgrade", "justice", "dhandlileaguehayakaro", "riging",
@@ -88,6 +89,17 @@ def recent_minute_counts(spark: SparkSession, tables_dir: str, now: str = "2024-
     return S.sentiment_per_minute(labelled)
 
 
+def score_recent_window(spark: SparkSession, tables_dir: str, counts_dir: str | None = None,
+                        now: str = "2024-04-03 05:00:00", minutes: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The periodic scoring run: count the last ``minutes`` of English posts per local
+    minute and class, append them to the minute-counts table at ``counts_dir`` and
+    return the appended rows."""
+    rows = recent_minute_counts(spark, tables_dir, now, minutes, tz)
+    target = counts_dir or run_dir(spark, "minute-counts")
+    rows.write.mode("append").parquet(target)
+    return rows
+
+
 def scored_archive_rows(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """(score, text, created_at label, sentiment) of each non-neutral English post."""
     return S.batch_scored_rows(timed_english(spark, tables_dir, tz), word_sets(spark, tables_dir), tz)
@@ -116,6 +128,11 @@ u AS (SELECT post_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) -
 SELECT post_id, CAST(position AS INTEGER) AS position, token,
   CASE WHEN p = 1 AND n = 1 THEN 'both' WHEN p = 1 THEN 'positive' WHEN n = 1 THEN 'negative' ELSE 'none' END AS match
 FROM u LEFT JOIN lexw ON lexw.word = u.token"""
+RECENT_WINDOW_COUNTS_SQL = f"""WITH {scored_cte(english_rows())}
+SELECT date_trunc('minute', local) AS dt, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment,
+  count(*) AS counter
+FROM scored WHERE ts IS NOT NULL AND score <> 0
+  AND local > TIMESTAMP '2024-04-03 05:00:00' - INTERVAL 5 MINUTE GROUP BY 1, 2"""
 MINUTE_SENTIMENT_SQL = f"""WITH {scored_cte(english_rows("AND " + "created_at IS NOT NULL"))}
 SELECT date_trunc('minute', local) AS dt, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment,
   count(*) AS counter
