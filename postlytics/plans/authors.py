@@ -84,4 +84,6 @@ DUPLICATE_IDS_SQL = """SELECT id, count(*) AS copies, count(DISTINCT dt) AS days
 FROM tweets WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2"""
 DEDUPED_POSTS_SQL = """SELECT DISTINCT ON (id) id, created_at, lang, text, "user".id AS user_id,
   "user".screen_name AS screen_name, in_reply_to_user_id AS reply_to, retweeted_status.id AS repost_of, dt
-FROM tweets WHERE id IS NOT NULL ORDER BY id, dt"""
+FROM tweets WHERE id IS NOT NULL
+ORDER BY id, dt NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, text NULLS FIRST, user_id NULLS FIRST,
+  screen_name NULLS FIRST, reply_to NULLS FIRST, repost_of NULLS FIRST"""

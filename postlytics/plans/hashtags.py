@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
 from postlytics.operators import hashtags as H
-from postlytics.operators.common import broadcast_if_small, collect_small
+from postlytics.operators.common import collect_small
 from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import filter_english_posts, timed_english
 from postlytics.plans.sentiment import word_sets
@@ -120,7 +120,7 @@ def trend_terms_volume(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
     trends = load_trends(spark, tables_dir)
     terms = [(r.line_no, r.term) for r in collect_small(trends, TREND_TERM_LIMIT, "trend terms")]
     counts = H.term_volume(timed_english(spark, tables_dir, tz), terms)
-    joined = trends.join(broadcast_if_small(counts), "line_no", "left")
+    joined = trends.join(counts, "line_no", "left")
     return joined.select("line_no", "term", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"))
 
 

@@ -46,11 +46,13 @@ def merge_snapshot(spark: SparkSession, root: str, incoming: DataFrame,
 
 
 def keep_first_by(order_col: str, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
-    """Reducer keeping, per key, the row with the smallest ``order_col``."""
+    """Reducer keeping, per key, the row with the smallest ``order_col``; ties go to the
+    row whose remaining columns are smallest in column order (nulls first), so the
+    choice is the same on every run."""
     def reduce(df: DataFrame) -> DataFrame:
-        others = [c for c in df.columns if c not in keys]
-        kept = df.groupBy(*keys).agg(F.min_by(F.struct(*others), F.col(order_col)).alias("_row"))
-        return kept.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
+        others = [c for c in df.columns if c not in keys and c != order_col]
+        kept = df.groupBy(*keys).agg(F.min(F.struct(order_col, *others)).alias("_row"))
+        return kept.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c not in keys])
     return reduce
 
 
