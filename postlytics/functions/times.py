@@ -84,8 +84,9 @@ def zone_abbreviation(ts: Column, tz: str) -> Column:
 def export_label(ts: Column, tz: str) -> Column:
     """'EEE MMM dd HH:mm:ss +HHMM yyyy' in ``tz``, e.g. 'Thu May 14 00:30:05 +0500 2015'."""
     local = local_time(ts, tz)
-    return F.concat_ws(" ", F.date_format(local, "EEE MMM dd HH:mm:ss"),
-                       offset_text(utc_offset_minutes(ts, tz)), F.date_format(local, "yyyy"))
+    label = F.concat_ws(" ", F.date_format(local, "EEE MMM dd HH:mm:ss"),
+                        offset_text(utc_offset_minutes(ts, tz)), F.date_format(local, "yyyy"))
+    return F.when(ts.isNotNull(), label)
 
 
 def first_seen_label(ts: Column, tz: str) -> Column:
