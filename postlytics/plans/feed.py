@@ -106,27 +106,35 @@ def publish_posts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "f
     return read_topic_messages(spark, topic, target)
 
 
-def scan_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
-    """Read JSON-lines files inferring the nested schema; malformed lines are kept with
-    the whole line in ``corrupt``. Columns: id, created_at, lang, text, screen_name,
-    is_delete, corrupt."""
+def scan_json_inferred(spark: SparkSession, path: str, out_dir: str | None = None,
+                       sampling_ratio: float = 1.0) -> DataFrame:
+    """Parse JSON-lines files into a Parquet table, inferring the nested schema;
+    malformed lines are kept with the whole line in ``corrupt``. Columns: id,
+    created_at, lang, text, screen_name, is_delete, corrupt. The parsed table is
+    written out (Spark cannot query a raw JSON scan for its corrupt column alone)
+    and returned as stored."""
     raw = (spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "corrupt")
            .option("samplingRatio", sampling_ratio).option("lineSep", "\n").json(path))
     names = set(raw.columns)
 
+    corrupt = F.col("corrupt") if "corrupt" in names else F.lit(None).cast("string")
+    valid = corrupt.isNull()
+
     def field(name: str, path_expr: str, cast: str = "string"):
         top = name.split(".")[0]
-        return (F.col(path_expr).cast(cast) if top in names else F.lit(None).cast(cast))
+        return F.when(valid, F.col(path_expr).cast(cast) if top in names else F.lit(None).cast(cast))
 
-    corrupt = F.col("corrupt") if "corrupt" in names else F.lit(None).cast("string")
     has_user = "user" in names and "screen_name" in raw.schema["user"].dataType.fieldNames() \
         if "user" in names else False
-    return raw.select(
+    table = raw.select(
         field("id", "id", "bigint").alias("id"), field("created_at", "created_at").alias("created_at"),
         field("lang", "lang").alias("lang"), field("text", "text").alias("text"),
-        (F.col("user.screen_name") if has_user else F.lit(None).cast("string")).alias("screen_name"),
-        (F.col("delete").isNotNull() if "delete" in names else F.lit(False)).alias("is_delete"),
+        F.when(valid, F.col("user.screen_name") if has_user else F.lit(None).cast("string")).alias("screen_name"),
+        (valid & F.col("delete").isNotNull() if "delete" in names else F.lit(False)).alias("is_delete"),
         corrupt.alias("corrupt"))
+    target = out_dir or run_dir(spark, "feed-inferred")
+    table.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 # Reference SQL (DuckDB) restating the batch jobs above.
