@@ -35,8 +35,11 @@ def rating_consensus(rated: DataFrame) -> DataFrame:
 
 
 def distinct_english_posts(english: DataFrame) -> DataFrame:
-    """One row per English post id (copies of a post share their text)."""
-    return english.where(F.col("post_id").isNotNull()).dropDuplicates(["post_id"])
+    """One row per English post id: (post_id, text) of the earliest-arrived copy
+    (smallest ``dt``, then smallest text), so the choice is the same on every run."""
+    kept = (english.where(F.col("post_id").isNotNull())
+            .groupBy("post_id").agg(F.min(F.struct("dt", "text")).alias("_copy")))
+    return kept.select("post_id", F.col("_copy.text").alias("text"))
 
 
 def lexicon_agreement(consensus: DataFrame, english: DataFrame, words: WordSets) -> DataFrame:

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlytics.operators import ratings as R
-from postlytics.plans.posts import filter_english_posts
+from postlytics.operators.posts import filter_language
 from postlytics.plans.sql_fragments import scored_cte
 from postlytics.operators.sentiment import WordSets
 from postlytics.plans.sentiment import load_lexicon_normalized, word_sets
 from postlytics.sources.tables import read_table
 
 
+def english_posts_with_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(post_id, text, dt) of English archive rows."""
+    return filter_language(read_table(spark, tables_dir, "tweets")).select(
+        F.col("id").alias("post_id"), "text", "dt")
+
+
 def rating_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One agreed rating per rated post."""
     return R.rating_consensus(read_table(spark, tables_dir, "rated_posts"))
@@ -20,14 +27,14 @@ def rating_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lexicon_agreement_with_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts between consensus ratings and the lexicon class."""
     return R.lexicon_agreement(rating_consensus(spark, tables_dir),
-                               filter_english_posts(spark, tables_dir), word_sets(spark, tables_dir))
+                               english_posts_with_day(spark, tables_dir), word_sets(spark, tables_dir))
 
 
 def sentiment_classifier(spark: SparkSession, tables_dir: str) -> R.ClassifierResult:
     """Train on rated posts (minus a held-out share) and label every English post."""
     normalized = WordSets.from_lexicon(load_lexicon_normalized(spark, tables_dir))
     return R.learned_classifier(rating_consensus(spark, tables_dir),
-                                filter_english_posts(spark, tables_dir), word_sets(spark, tables_dir),
+                                english_posts_with_day(spark, tables_dir), word_sets(spark, tables_dir),
                                 normalized)
 
 
@@ -45,7 +52,8 @@ SELECT m.post_id, CAST(m.votes AS BIGINT) AS votes,
   CASE WHEN count(*) = 1 THEN any_value(v.rating) END AS rating
 FROM m JOIN v ON v.post_id = m.post_id AND v.n = m.top GROUP BY m.post_id, m.votes"""
 _DISTINCT_ENGLISH = ("SELECT row_number() OVER () AS rid, * FROM (SELECT DISTINCT ON (id) * FROM tweets "
-                     "WHERE text IS NOT NULL AND lang = 'en' AND id IS NOT NULL ORDER BY id)")
+                     "WHERE text IS NOT NULL AND lang = 'en' AND id IS NOT NULL "
+                     "ORDER BY id, dt NULLS FIRST, text NULLS FIRST)")
 LEXICON_AGREEMENT_SQL = f"""WITH {scored_cte(_DISTINCT_ENGLISH)},
 c AS ({RATING_CONSENSUS_SQL})
 SELECT c.rating, CASE WHEN s.score > 0 THEN 'positive' WHEN s.score < 0 THEN 'negative' ELSE 'neutral' END AS predicted,

@@ -7,7 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 POST_TABLES = ("tweets", "feed_lines", "topic_messages", "minute_counts", "rated_posts",
                "followed_accounts", "lexicon_lines", "trend_terms")
 
+# Tables whose rows carry long texts parsed with regular expressions or JSON readers;
+# their per-row work outweighs a round-robin exchange of the raw rows.
+TEXT_TABLES = ("tweets", "feed_lines", "topic_messages")
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
+
+    A text table that the scan cannot split into as many tasks as the cluster has
+    cores (one file with one row group, say) is spread round-robin first, so text
+    parsing runs on every core. Large inputs already scan in many splits and are
+    left untouched: no exchange is added there.
+    """
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    if name in TEXT_TABLES:
+        return spread_if_narrow(df)
+    return df
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism when its scan has fewer splits.
+    Deciding needs only the planned split count, not a job."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df

@@ -11,10 +11,18 @@ def _plan(df) -> str:
 
 def test_scoring_is_narrow_and_stays_in_the_jvm(spark, tables_root):
     plan = _plan(sentiment.score_posts(spark, os.path.join(tables_root, "sf0.001")))
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan and "rangepartitioning" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_narrow_text_scans_are_spread_and_wide_ones_left_alone(spark):
+    from postlytics.sources.tables import spread_if_narrow
+    narrow = spark.range(10).coalesce(1)
+    assert spread_if_narrow(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    wide = spark.range(10).repartition(spark.sparkContext.defaultParallelism + 3)
+    assert spread_if_narrow(wide) is wide
+
+
 def test_minute_counts_shuffle_once_after_partial_aggregation(spark, tables_root):
     df = sentiment.sentiment_per_minute(spark, os.path.join(tables_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
