@@ -35,10 +35,14 @@ def with_flags(posts: DataFrame, mode: str = "contains") -> DataFrame:
             .withColumn("directed", directed_flag(F.col("text"))))
 
 
-def match_hashtag(posts: DataFrame, tag: str, substring: bool = False) -> DataFrame:
-    """Posts carrying ``tag``: as a whole tag (default) or as any substring of a tag."""
+def match_hashtag(posts: DataFrame, tag: str, substring: bool = False, regex: bool = False) -> DataFrame:
+    """Posts carrying ``tag``: as a whole tag (default), as any substring of a tag, or,
+    with ``regex=True``, where some tag matches ``tag`` as a Java regular expression."""
     tags = extract_hashtags(F.col("text"))
-    test = has_tag_substring(tags, tag) if substring else has_whole_tag(tags, tag)
+    if regex:
+        test = F.exists(tags, lambda t: t.rlike(tag))
+    else:
+        test = has_tag_substring(tags, tag) if substring else has_whole_tag(tags, tag)
     return posts.where(test)
 
 

@@ -60,3 +60,10 @@ def followed_match(user_id: Column, reply_to: Column, repost_user: Column,
     return (F.when(user_id.isin(ids), F.lit("by"))
             .when(reply_to.isin(ids), F.lit("reply"))
             .when(repost_user.isin(ids), F.lit("repost")))
+
+
+def query_posts(posts: DataFrame, sql: str, view: str = "posts") -> DataFrame:
+    """Expose ``posts`` as temporary view ``view`` and run ``sql`` over it; Catalyst
+    plans the SQL exactly as it would the equivalent DataFrame calls."""
+    posts.createOrReplaceTempView(view)
+    return posts.sparkSession.sql(sql)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,11 +49,24 @@ def sentiment_last_hours(spark: SparkSession, tables_dir: str, now: str = DEFAUL
     return Q.combine_series(Q.rolling_mean(kept))
 
 
+def legacy_lookback_minutes(now: str, start: str, start_hr: int, end_hr: int) -> int:
+    """The dashboard's original lookback for a range: ``max(1, days from start to the
+    date of now) * 1440 + (start_hr + end_hr) * 60`` minutes. It can cut off the start
+    of the range, which is why it is not the default."""
+    days = (_dt.date.fromisoformat(now[:10]) - _dt.date.fromisoformat(start)).days
+    return max(1, days) * 1440 + (start_hr + end_hr) * 60
+
+
 def sentiment_date_range(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
                          start: str = "2024-03-25", end: str = "2024-03-26", start_hr: int = 0,
-                         end_hr: int = 23) -> DataFrame:
-    """Smooth everything up to ``now``, then cut to the date and hour range."""
-    upto = merge_minute_counts(spark, tables_dir).where(F.col("dt") <= F.lit(now).cast("timestamp_ntz"))
+                         end_hr: int = 23, legacy_lookback: bool = False) -> DataFrame:
+    """Smooth everything up to ``now``, then cut to the date and hour range. With
+    ``legacy_lookback`` only the original dashboard lookback before ``now`` is smoothed."""
+    merged = merge_minute_counts(spark, tables_dir)
+    if legacy_lookback:
+        upto = Q.lookback(merged, now, legacy_lookback_minutes(now, start, start_hr, end_hr))
+    else:
+        upto = merged.where(F.col("dt") <= F.lit(now).cast("timestamp_ntz"))
     smoothed = Q.rolling_mean(upto)
     return Q.combine_series(Q.date_hour_range(smoothed, start, end, start_hr, end_hr))
 
