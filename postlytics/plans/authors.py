@@ -11,7 +11,7 @@ from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import timed_english
 from postlytics.plans.sentiment import word_sets
 from postlytics.plans.sql_fragments import FEED_TS, scored_cte, timed_english_sql
-from postlytics.sources import snapshots
+from postlytics.sources import keyed
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
 
@@ -47,12 +47,12 @@ def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.duplicate_ids(read_table(spark, tables_dir, "tweets"))
 
 
-def merge_posts(spark: SparkSession, tweets: DataFrame, table_root: str) -> DataFrame:
+def merge_posts(spark: SparkSession, tweets: DataFrame, table_root: str, buckets: int = 256) -> DataFrame:
     """Upsert archive rows into the post table at ``table_root``: one row per id, the
-    earliest-arrived copy (smallest dt) wins. Merging the same rows again is a no-op."""
+    earliest-arrived copy (smallest dt) wins. Only the id buckets the rows touch are
+    rewritten; merging the same rows again leaves the table unchanged."""
     incoming = A.archive_post_rows(tweets)
-    return snapshots.merge_snapshot(spark, table_root, incoming,
-                                    snapshots.keep_first_by("dt", ["id"]))
+    return keyed.upsert(spark, table_root, incoming, ["id"], keyed.keep_first_by("dt", ["id"]), buckets)
 
 
 def dedupe_archive_posts(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:

@@ -8,31 +8,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.operators import series as Q
+from postlytics.sources import keyed
 from postlytics.sources.tables import read_table
+from postlytics.sources.workspace import run_dir
 
 DEFAULT_NOW = "2024-04-03 05:00:00"
 
 
-def merge_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merged_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per local minute and class, split and repeated rows summed."""
     return Q.merge_minute_counts(read_table(spark, tables_dir, "minute_counts"))
 
 
+def merge_minute_counts(spark: SparkSession, tables_dir: str, table_root: str | None = None,
+                        buckets: int = 64) -> DataFrame:
+    """Upsert the merged minute counts into the counts table keyed by (dt, sentiment) and
+    return the table; rebuilding from the same source gives the same table."""
+    root = table_root or run_dir(spark, "merged-minute-counts")
+    merged = merged_minute_counts(spark, tables_dir)
+    keys = ["dt", "sentiment"]
+    return keyed.upsert(spark, root, merged, keys, keyed.replace_by_key(keys), buckets) \
+        .select("dt", "sentiment", "counter")
+
+
 def lookback_counts(spark: SparkSession, tables_dir: str, now: str = DEFAULT_NOW,
                     minutes: int = 240) -> DataFrame:
     """Merged counts within ``minutes`` before ``now``, both ends inclusive."""
-    return Q.lookback(merge_minute_counts(spark, tables_dir), now, minutes)
+    return Q.lookback(merged_minute_counts(spark, tables_dir), now, minutes)
 
 
 def date_hour_range_counts(spark: SparkSession, tables_dir: str, start: str = "2024-03-25",
                            end: str = "2024-03-26", start_hr: int = 0, end_hr: int = 23) -> DataFrame:
     """Merged counts from ``start`` at ``start_hr``:00 to ``end`` at ``end_hr``:00."""
-    return Q.date_hour_range(merge_minute_counts(spark, tables_dir), start, end, start_hr, end_hr)
+    return Q.date_hour_range(merged_minute_counts(spark, tables_dir), start, end, start_hr, end_hr)
 
 
 def rolling_mean_counts(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each class's merged counts with the centred ``k``-row rolling mean."""
-    return Q.rolling_mean(merge_minute_counts(spark, tables_dir), k)
+    return Q.rolling_mean(merged_minute_counts(spark, tables_dir), k)
 
 
 def combine_class_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,7 +58,7 @@ def sentiment_last_hours(spark: SparkSession, tables_dir: str, now: str = DEFAUL
     """The smoothed series of the last ``hours + 1`` hours; filtered before smoothing."""
     if not 1 <= hours <= 168:
         raise ValueError("hours must be between 1 and 168")
-    kept = Q.lookback(merge_minute_counts(spark, tables_dir), now, (hours + 1) * 60)
+    kept = Q.lookback(merged_minute_counts(spark, tables_dir), now, (hours + 1) * 60)
     return Q.combine_series(Q.rolling_mean(kept))
 
 
@@ -62,7 +75,7 @@ def sentiment_date_range(spark: SparkSession, tables_dir: str, now: str = DEFAUL
                          end_hr: int = 23, legacy_lookback: bool = False) -> DataFrame:
     """Smooth everything up to ``now``, then cut to the date and hour range. With
     ``legacy_lookback`` only the original dashboard lookback before ``now`` is smoothed."""
-    merged = merge_minute_counts(spark, tables_dir)
+    merged = merged_minute_counts(spark, tables_dir)
     if legacy_lookback:
         upto = Q.lookback(merged, now, legacy_lookback_minutes(now, start, start_hr, end_hr))
     else:
@@ -73,7 +86,7 @@ def sentiment_date_range(spark: SparkSession, tables_dir: str, now: str = DEFAUL
 
 def minute_volume_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Per local day: active minutes and approximate p50, p90, p99 of posts per minute."""
-    merged = merge_minute_counts(spark, tables_dir)
+    merged = merged_minute_counts(spark, tables_dir)
     totals = merged.groupBy("dt").agg(F.sum("counter").alias("total"))
     q = F.percentile_approx("total", [0.5, 0.9, 0.99], accuracy)
     daily = totals.groupBy(F.to_date("dt").alias("day")).agg(

@@ -43,7 +43,7 @@ def test_distinct_authors_per_tag_within_five_percent(spark, tables_root):
 def test_minute_quantiles_rank_within_one_percent(spark, tables_root):
     d = os.path.join(tables_root, "sf0.1")
     got = {r.day: r for r in series.minute_volume_quantiles(spark, d).collect()}
-    merged = series.merge_minute_counts(spark, d)
+    merged = series.merged_minute_counts(spark, d)
     totals = merged.groupBy("dt").agg(F.sum("counter").alias("t")).groupBy(F.to_date("dt").alias("day")) \
         .agg(F.sort_array(F.collect_list("t")).alias("ts")).collect()
     for r in totals:
