@@ -98,14 +98,32 @@ class HashtagReport(NamedTuple):
 
 
 def hashtag_report(timed_posts: DataFrame, tag: str, tz: str = DEFAULT_TZ) -> HashtagReport:
-    """Match once, persist the matches, and derive the summary row, type counts and
-    long hourly table from them."""
-    matched = with_flags(match_hashtag(timed_posts, tag)).select(
-        "text", "ts", "local", "is_rt", "is_original", "directed").persist()
-    summary = summarize(matched, extra_aggs=(F.min("ts").alias("first_ts"),)).select(
-        F.lit(tag).alias("tag"), "total", "originals", "reposts", "directed", "pct_original",
-        "pct_repost", first_seen_label(F.col("first_ts"), tz).alias("first_seen_label"))
-    return HashtagReport(summary, type_counts(matched), hourly_long(hourly(matched)))
+    """Match ``tag`` once into a per-hour table (reposts, originals, directed posts and
+    the earliest instant of each local hour), checkpoint that small table in the shared
+    folder, and derive the one-row summary, the type counts and the long hourly table
+    from it. The posts are scanned and matched exactly once whatever is read later."""
+    matched = with_flags(match_hashtag(timed_posts, tag))
+    per_hour = (matched.groupBy(trunc_local("hour", F.col("local")).alias("hour"))
+                .agg(F.sum("is_rt").cast("bigint").alias("retweets"),
+                     F.sum("is_original").cast("bigint").alias("originals"),
+                     F.sum("directed").cast("bigint").alias("directed"),
+                     F.min("ts").alias("first_ts"))
+                .checkpoint(eager=True))
+    totals = per_hour.agg(
+        F.coalesce(F.sum(F.col("retweets") + F.col("originals")), F.lit(0)).cast("bigint").alias("total"),
+        F.coalesce(F.sum("originals"), F.lit(0)).cast("bigint").alias("originals"),
+        F.coalesce(F.sum("retweets"), F.lit(0)).cast("bigint").alias("reposts"),
+        F.coalesce(F.sum("directed"), F.lit(0)).cast("bigint").alias("directed"),
+        F.min("first_ts").alias("first_ts"))
+    summary = totals.select(
+        F.lit(tag).alias("tag"), "total", "originals", "reposts", "directed",
+        _percent("originals", "total").alias("pct_original"), _percent("reposts", "total").alias("pct_repost"),
+        first_seen_label(F.col("first_ts"), tz).alias("first_seen_label"))
+    types = totals.select(F.explode(F.array(
+        F.struct(F.lit(RETWEET_LABEL).alias("tweet_type"), F.col("reposts").alias("n")),
+        F.struct(F.lit(ORIGINAL_LABEL).alias("tweet_type"), F.col("originals").alias("n")))).alias("t")) \
+        .select("t.tweet_type", "t.n").where(F.col("n") > 0)
+    return HashtagReport(summary, types, hourly_long(per_hour.select("hour", "retweets", "originals")))
 
 
 def explode_carried_tags(posts: DataFrame) -> DataFrame:

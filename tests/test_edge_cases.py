@@ -228,3 +228,17 @@ def test_scored_table_is_external(spark):
     assert sorted(map(tuple, table.collect())) == sorted(rows)
     spark.sql("DROP TABLE scored_test")
     assert files.read_scored_csv(spark, path).count() == 2
+
+
+def test_report_tables_agree_with_the_single_jobs(spark, tables_root):
+    import os
+    from postlytics.plans import hashtags as HP
+    from tests.compare import spark_bag
+    d = os.path.join(tables_root, "odd")
+    report = HP.hashtag_report_tables(spark, d)
+    assert spark_bag(report.type_counts) == spark_bag(HP.hashtag_type_counts(spark, d))
+    assert spark_bag(report.hourly_long) == spark_bag(HP.hashtag_hourly_long(spark, d))
+    none = HP.hashtag_report_tables(spark, d, tag="#NoSuchTagAnywhere")
+    row = none.summary.first()
+    assert (row.total, row.originals, row.pct_repost, row.first_seen_label) == (0, 0, None, None)
+    assert none.type_counts.count() == 0 and none.hourly_long.count() == 0
