@@ -84,11 +84,6 @@ def directed_posts(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -
         F.col("id").alias("post_id"), "text", F.col("local").alias("created_at"))
 
 
-def export_labels(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
-    """Alias of :func:`format_time_labels` kept for readers of the export format."""
-    return format_time_labels(spark, tables_dir, tz)
-
-
 # Reference SQL (DuckDB) restating each job above.
 
 ENGLISH_POSTS_SQL = "SELECT id AS post_id, text, created_at FROM tweets WHERE text IS NOT NULL AND lang = 'en'"

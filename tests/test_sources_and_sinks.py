@@ -4,7 +4,6 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import functions as F
 
 from postlytics.operators import hashtags as H
 from postlytics.operators.posts import query_posts
