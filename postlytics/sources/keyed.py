@@ -40,21 +40,28 @@ def upsert(spark: SparkSession, root: str, incoming: DataFrame, keys: Sequence[s
            reduce: Callable[[DataFrame], DataFrame], buckets: int = 256) -> DataFrame:
     """Merge ``incoming`` into the keyed table at ``root`` and return the table."""
     fresh = incoming.withColumn(BUCKET, bucket_of(keys, buckets))
+    existing = read_keyed(spark, root) is not None
+    if not existing:
+        first = reduce(fresh.drop(BUCKET).withColumn(INCOMING, F.lit(True))).drop(INCOMING)
+        _write_buckets(first.withColumn(BUCKET, bucket_of(keys, buckets)), root, "errorifexists")
+        return read_keyed(spark, root)
     touched = [r[0] for r in collect_small(fresh.select(BUCKET).distinct(), buckets, "buckets")]
-    fresh = fresh.withColumn(INCOMING, F.lit(True))
-    try:
-        current = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).withColumn(INCOMING, F.lit(False))
-        union = current.unionByName(fresh.select(*current.columns))
-    except AnalysisException:
-        union = fresh
+    current = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).withColumn(INCOMING, F.lit(False))
+    union = current.unionByName(fresh.withColumn(INCOMING, F.lit(True)).select(*current.columns))
     merged = reduce(union.drop(BUCKET)).drop(INCOMING).withColumn(BUCKET, bucket_of(keys, buckets))
     staging = run_dir(spark, "upsert-staging")
-    merged.write.mode("errorifexists").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(root))
+    _write_buckets(merged, staging, "errorifexists")
+    _write_buckets(spark.read.parquet(staging), root, "overwrite")
     return read_keyed(spark, root)
 
 
+def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
+    """Write one file per bucket: rows are shuffled by bucket first, so each task owns
+    whole buckets. With mode 'overwrite' only the buckets present are replaced."""
+    (df.repartition(BUCKET).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(path))
+
+
 def keep_first_by(order_col: str, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Reducer keeping, per key, the row with the smallest ``order_col``; ties go to the
     row whose remaining columns are smallest in column order (nulls first), so the
