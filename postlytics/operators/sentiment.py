@@ -108,10 +108,16 @@ def word_hits(posts: DataFrame, words: WordSets, lexicon: DataFrame) -> DataFram
         .select("word", "polarity", "hits", "posts")
 
 
+def sentiment_per_period(labelled: DataFrame, unit: str, local_col: str = "local") -> DataFrame:
+    """(dt, sentiment, counter): posts per local ``unit`` ('minute', 'hour', 'day') and
+    class; empty periods have no row."""
+    return (labelled.groupBy(trunc_local(unit, F.col(local_col)).alias("dt"), "sentiment")
+            .agg(F.count(F.lit(1)).alias("counter")))
+
+
 def sentiment_per_minute(labelled: DataFrame, local_col: str = "local") -> DataFrame:
     """(dt, sentiment, counter): posts per local minute and class; empty minutes absent."""
-    return (labelled.groupBy(trunc_local("minute", F.col(local_col)).alias("dt"), "sentiment")
-            .agg(F.count(F.lit(1)).alias("counter")))
+    return sentiment_per_period(labelled, "minute", local_col)
 
 
 def score_distribution(scored: DataFrame) -> DataFrame:

@@ -80,6 +80,13 @@ def sentiment_per_minute(spark: SparkSession, tables_dir: str, tz: str = DEFAULT
     return S.sentiment_per_minute(labelled)
 
 
+def hourly_sentiment(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Positive and negative English posts per local hour: (hour, sentiment, counter), the
+    coarser series a week-long dashboard range reads instead of 10,000 minutes."""
+    labelled = S.label_sentiment(scored_timed_posts(spark, tables_dir, tz))
+    return S.sentiment_per_period(labelled, "hour").withColumnRenamed("dt", "hour")
+
+
 def recent_minute_counts(spark: SparkSession, tables_dir: str, now: str = "2024-04-03 05:00:00",
                          minutes: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
     """The rows one scoring run appends: per-minute class counts of the last minutes."""
@@ -132,6 +139,10 @@ SELECT date_trunc('minute', local) AS dt, CASE WHEN score < 0 THEN 'negative' EL
   count(*) AS counter
 FROM scored WHERE ts IS NOT NULL AND score <> 0
   AND local > TIMESTAMP '2024-04-03 05:00:00' - INTERVAL 5 MINUTE GROUP BY 1, 2"""
+HOURLY_SENTIMENT_SQL = f"""WITH {scored_cte(english_rows())}
+SELECT date_trunc('hour', local) AS hour, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment,
+  count(*) AS counter
+FROM scored WHERE ts IS NOT NULL AND score <> 0 GROUP BY 1, 2"""
 MINUTE_SENTIMENT_SQL = f"""WITH {scored_cte(english_rows("AND " + "created_at IS NOT NULL"))}
 SELECT date_trunc('minute', local) AS dt, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment,
   count(*) AS counter
