@@ -62,7 +62,9 @@ def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column],
 
     ``bucket`` must be a coarse key whose order agrees with ``order`` (a day for a
     time order). Rows are numbered inside each bucket and shifted by the row count of
-    all earlier buckets, so no window ever spans the whole table.
+    all earlier buckets, so no window ever spans the whole table. The numbering window
+    already clusters rows by bucket, so the join with the per-bucket offsets (one row
+    per bucket) reuses that partitioning.
     """
     keyed = df.withColumn("_bucket", bucket)
     sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
@@ -71,7 +73,7 @@ def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column],
         (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_offset"))
     inner = Window.partitionBy("_bucket").orderBy(*order)
-    return (keyed.join(broadcast_if_small(offsets), "_bucket")
+    return (keyed.join(offsets, "_bucket")
             .withColumn(col, (F.coalesce(F.col("_offset"), F.lit(0))
                               + F.row_number().over(inner)).cast("bigint"))
             .drop("_bucket", "_offset"))
