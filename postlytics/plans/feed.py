@@ -24,13 +24,23 @@ def followed_ids(spark: SparkSession, tables_dir: str) -> list[int]:
     return [r.account_id for r in rows]
 
 
-def quarantine_bad_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line that cannot become a usable post, with the first reason."""
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
     flagged = parsed.withColumn("reason", quarantine_reason(parsed))
     return flagged.where(F.col("reason").isNotNull()).select("folder", "file_name", "landed_at", "line", "reason")
 
 
+def quarantine_bad_feed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the unusable landed lines, with their reasons, to their own table (appended,
+    partitioned by landing folder) and return that table."""
+    target = out_dir or run_dir(spark, "quarantine")
+    quarantined_lines(spark, tables_dir).write.mode("append").partitionBy("folder").parquet(target)
+    stored = spark.read.schema("file_name string, landed_at timestamp, line string, reason string, folder string") \
+        .option("basePath", target).parquet(target)
+    return stored.select("folder", "file_name", "landed_at", "line", "reason")
+
+
 def feed_line_kinds_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines per landing folder and kind."""
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
