@@ -23,6 +23,16 @@ RETWEET_LABEL = "Re-tweets"
 ORIGINAL_LABEL = "Original"
 
 
+def busiest_detected_tag(tweets: DataFrame) -> str | None:
+    """'#' plus the feed-detected tag text occurring most often in the archive (ties go
+    to the smallest text); None when no post has a detected tag. One aggregation whose
+    top row is read."""
+    texts = tweets.select(F.explode(F.col("entities.hashtags.text")).alias("t")).where(F.col("t").isNotNull())
+    top = (texts.groupBy("t").agg(F.count(F.lit(1)).alias("n"))
+           .orderBy(F.col("n").desc(), F.col("t").asc()).limit(1).collect())
+    return f"#{top[0].t}" if top else None
+
+
 def with_hashtags(posts: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``tags``: hashtags as written, in text order."""
     return posts.withColumn("tags", extract_hashtags(F.col(text_col)))

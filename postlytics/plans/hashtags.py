@@ -11,12 +11,10 @@ from postlytics.operators.common import collect_small
 from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import filter_english_posts, timed_english
 from postlytics.plans.sentiment import word_sets
-from postlytics.plans.sql_fragments import CARRIED, HASHTAGS, TRIMMED, WHOLE_TAG, scored_cte, timed_english_sql
+from postlytics.plans.sql_fragments import CARRIED, HASHTAGS, TRIMMED, scored_cte, timed_english_sql
 from postlytics.sources.tables import read_table
 from postlytics.sources.wordlists import load_trends as _load_trends
 
-# The tag a report looks at when none is given: the feed's busiest tag in the sample.
-DEFAULT_TAG = "#ZesSkeaful"
 # Largest trending-terms list that the volume job compiles into one pass.
 TREND_TERM_LIMIT = 10_000
 
@@ -33,18 +31,26 @@ def flag_reposts(spark: SparkSession, tables_dir: str, mode: str = "contains") -
     return flagged.select("post_id", "is_rt", "is_original")
 
 
-def _matches(spark: SparkSession, tables_dir: str, tag: str, substring: bool, tz: str) -> DataFrame:
-    return H.match_hashtag(timed_english(spark, tables_dir, tz), tag, substring)
+def resolve_tag(spark: SparkSession, tables_dir: str, tag: str | None) -> str:
+    """``tag`` itself, or when None the busiest feed-detected tag of the archive."""
+    if tag is not None:
+        return tag
+    busiest = H.busiest_detected_tag(read_table(spark, tables_dir, "tweets"))
+    return busiest if busiest is not None else "#"
 
 
-def posts_with_hashtag(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def _matches(spark: SparkSession, tables_dir: str, tag: str | None, substring: bool, tz: str) -> DataFrame:
+    return H.match_hashtag(timed_english(spark, tables_dir, tz), resolve_tag(spark, tables_dir, tag), substring)
+
+
+def posts_with_hashtag(spark: SparkSession, tables_dir: str, tag: str | None = None,
                        tz: str = DEFAULT_TZ) -> DataFrame:
     """English, timed posts carrying ``tag`` as a whole tag."""
     return _matches(spark, tables_dir, tag, False, tz).select(
         F.col("id").alias("post_id"), "text", F.col("local").alias("created_at"))
 
 
-def posts_with_hashtag_substring(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def posts_with_hashtag_substring(spark: SparkSession, tables_dir: str, tag: str | None = None,
                                  tz: str = DEFAULT_TZ) -> DataFrame:
     """English, timed posts where some hashtag contains ``tag`` anywhere."""
     return _matches(spark, tables_dir, tag, True, tz).select(
@@ -55,44 +61,44 @@ def _flagged_matches(spark, tables_dir, tag, tz):
     return H.with_flags(_matches(spark, tables_dir, tag, False, tz))
 
 
-def hashtag_summary(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_summary(spark: SparkSession, tables_dir: str, tag: str | None = None,
                     tz: str = DEFAULT_TZ) -> DataFrame:
     """One row of totals and shares for ``tag``."""
     return H.summarize(_flagged_matches(spark, tables_dir, tag, tz)).select(
         "total", "originals", "reposts", "directed", "pct_original", "pct_repost")
 
 
-def hashtag_type_counts(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_type_counts(spark: SparkSession, tables_dir: str, tag: str | None = None,
                         tz: str = DEFAULT_TZ) -> DataFrame:
     """Matching posts of ``tag`` per type label."""
     return H.type_counts(_flagged_matches(spark, tables_dir, tag, tz))
 
 
-def hashtag_hourly(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_hourly(spark: SparkSession, tables_dir: str, tag: str | None = None,
                    tz: str = DEFAULT_TZ) -> DataFrame:
     """Reposts and originals of ``tag`` per local hour."""
     return H.hourly(_flagged_matches(spark, tables_dir, tag, tz))
 
 
-def hashtag_hourly_long(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_hourly_long(spark: SparkSession, tables_dir: str, tag: str | None = None,
                         tz: str = DEFAULT_TZ) -> DataFrame:
     """The hourly volume in long form (hour, variable, value)."""
     return H.hourly_long(hashtag_hourly(spark, tables_dir, tag, tz))
 
 
-def hashtag_first_seen(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_first_seen(spark: SparkSession, tables_dir: str, tag: str | None = None,
                        tz: str = DEFAULT_TZ) -> DataFrame:
     """Earliest local time among the posts carrying ``tag``, and its label."""
     return H.first_seen(_matches(spark, tables_dir, tag, False, tz), tz)
 
 
-def hashtag_report_tables(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_report_tables(spark: SparkSession, tables_dir: str, tag: str | None = None,
                           tz: str = DEFAULT_TZ) -> H.HashtagReport:
     """The tracker's three outputs for ``tag`` from one shared match."""
-    return H.hashtag_report(timed_english(spark, tables_dir, tz), tag, tz)
+    return H.hashtag_report(timed_english(spark, tables_dir, tz), resolve_tag(spark, tables_dir, tag), tz)
 
 
-def hashtag_report(spark: SparkSession, tables_dir: str, tag: str = DEFAULT_TAG,
+def hashtag_report(spark: SparkSession, tables_dir: str, tag: str | None = None,
                    tz: str = DEFAULT_TZ) -> DataFrame:
     """The tracker's one-row report for ``tag`` (see :func:`hashtag_report_tables`)."""
     return hashtag_report_tables(spark, tables_dir, tag, tz).summary
@@ -143,12 +149,14 @@ def repost_share_daily(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_T
     return daily.withColumn("pct_repost", F.bround(F.try_divide(F.col("reposts") * 100.0, F.col("posts")), 2))
 
 
-# Reference SQL (DuckDB) restating each job above, for the default tag.
+# Reference SQL (DuckDB) restating each job above, for the default tag (the busiest one).
+_BUSIEST = ("(SELECT '#' || t FROM (SELECT unnest(entities.hashtags).text AS t FROM tweets) WHERE t IS NOT NULL "
+            "GROUP BY t ORDER BY count(*) DESC, t LIMIT 1)")
 _TAGGED = f"SELECT *, {HASHTAGS.format(t='text')} AS tags FROM ({timed_english_sql()})"
 _FLAGS = (f"CAST(contains(text, 'RT') AS INTEGER) AS is_rt, 1 - CAST(contains(text, 'RT') AS INTEGER) AS is_original, "
           f"CAST(starts_with({TRIMMED.format(t='text')}, '@') AS INTEGER) AS directed")
 _MATCHED = (f"SELECT *, {_FLAGS} FROM ({_TAGGED}) "
-            f"WHERE len(list_filter(tags, lambda t: {WHOLE_TAG.format(t='t', tag=DEFAULT_TAG)})) > 0")
+            f"WHERE list_contains({CARRIED.format(tags='tags')}, {_BUSIEST})")
 _SUMMARY_COLS = """count(*) AS total, CAST(coalesce(sum(is_original), 0) AS BIGINT) AS originals,
   CAST(coalesce(sum(is_rt), 0) AS BIGINT) AS reposts, CAST(coalesce(sum(directed), 0) AS BIGINT) AS directed,
   round_even(100.0 * sum(is_original) / nullif(count(*), 0), 2) AS pct_original,
@@ -157,8 +165,8 @@ POST_HASHTAGS_SQL = f"SELECT id AS post_id, {HASHTAGS.format(t='text')} AS tags
 REPOST_FLAGS_SQL = ("SELECT id AS post_id, CAST(contains(text, 'RT') AS INTEGER) AS is_rt, "
                     "1 - CAST(contains(text, 'RT') AS INTEGER) AS is_original FROM tweets WHERE text IS NOT NULL AND lang = 'en'")
 TAG_POSTS_SQL = f"SELECT id AS post_id, text, local AS created_at FROM ({_MATCHED})"
-TAG_SUBSTRING_POSTS_SQL = (f"SELECT id AS post_id, text, local AS created_at FROM ({_TAGGED}) "
-                           f"WHERE len(list_filter(tags, lambda t: contains(t, '{DEFAULT_TAG}'))) > 0")
+TAG_SUBSTRING_POSTS_SQL = (f"SELECT id AS post_id, text, local AS created_at FROM (SELECT *, {_BUSIEST} AS busiest FROM ({_TAGGED})) "
+                           f"WHERE len(list_filter(tags, lambda t: contains(t, busiest))) > 0")
 TAG_SUMMARY_SQL = f"SELECT {_SUMMARY_COLS} FROM ({_MATCHED})"
 TAG_TYPE_COUNTS_SQL = (f"SELECT CASE WHEN is_rt = 1 THEN 'Re-tweets' ELSE 'Original' END AS tweet_type, count(*) AS n "
                        f"FROM ({_MATCHED}) GROUP BY 1")
@@ -168,7 +176,7 @@ TAG_HOURLY_LONG_SQL = (f"SELECT hour, 'Re-tweets' AS variable, retweets AS value
                        f"SELECT hour, 'Original', originals FROM ({TAG_HOURLY_SQL})")
 TAG_FIRST_SEEN_SQL = (f"SELECT min(local) AS first_seen, strftime(min(local), '%a %b-%d, %Y  %H:%M:%S PKT') AS label "
                       f"FROM ({_MATCHED})")
-TAG_REPORT_SQL = (f"SELECT '{DEFAULT_TAG}' AS tag, {_SUMMARY_COLS}, "
+TAG_REPORT_SQL = (f"SELECT {_BUSIEST} AS tag, {_SUMMARY_COLS}, "
                   f"strftime(min(local), '%a %b-%d, %Y  %H:%M:%S PKT') AS first_seen_label FROM ({_MATCHED})")
 ALL_TAG_SUMMARY_SQL = (f"SELECT tag, {_SUMMARY_COLS} FROM (SELECT *, {_FLAGS}, unnest({CARRIED.format(tags='tags')}) AS tag "
                        f"FROM ({_TAGGED})) GROUP BY tag")
