@@ -22,7 +22,7 @@ LOCAL_MINUTE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def parse_feed_time(created_at: Column) -> Column:
     """Instant of a feed time string; null for null, empty or malformed values."""
-    rest = F.substring(created_at, 5, 64)
+    rest = F.substr(created_at, F.lit(5))
     return F.when(created_at.rlike(r"^\S{3} "),
                   F.try_to_timestamp(rest, F.lit(FEED_TIME_REST)))
 
