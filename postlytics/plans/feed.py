@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
 from postlytics.operators.common import collect_small
-from postlytics.sources.feed import involves, posts_of, quarantine_reason, with_parsed
+from postlytics.sources.feed import involves, posts_of, quarantine_reason, where_once, with_parsed
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
 from postlytics.streaming.jobs import author_post_rows
@@ -28,7 +28,7 @@ def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line that cannot become a usable post, with the first reason."""
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
     flagged = parsed.withColumn("reason", quarantine_reason(parsed))
-    return flagged.where(F.col("reason").isNotNull()).select("folder", "file_name", "landed_at", "line", "reason")
+    return where_once(flagged, F.col("reason").isNotNull()).select("folder", "file_name", "landed_at", "line", "reason")
 
 
 def quarantine_bad_feed_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def filter_followed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic posts by, replying to or reposting a followed account, and how."""
     parsed = with_parsed(_topic(spark, tables_dir, FOLLOWED_TOPIC), "value")
     how = involves(F.col("j"), followed_ids(spark, tables_dir))
-    posts = parsed.where(F.col("kind") == "post").withColumn("how", how).where(F.col("how").isNotNull())
+    posts = where_once(parsed.withColumn("how", how), (F.col("kind") == "post") & F.col("how").isNotNull())
     return posts.select("msg_offset", "part_no", F.col("j.id").alias("post_id"),
                         F.col("j.user.id").alias("user_id"), "how")
 
@@ -81,7 +81,7 @@ def followed_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
     ok = (F.col("kind") == "post") & F.col("j.text").isNotNull() & \
         involves(F.col("j"), followed_ids(spark, tables_dir)).isNotNull()
-    return parsed.where(ok).select("line")
+    return where_once(parsed, ok).select("line")
 
 
 def publish_to_topic(lines: DataFrame, topic: str, bootstrap_servers: str | None = None,

@@ -42,3 +42,11 @@ def test_hashtag_jobs_have_no_python(spark, tables_root):
     for job in (hashtags.hashtag_summary_all_tags, hashtags.trending_hashtags, hashtags.trend_terms_volume):
         plan = _plan(job(spark, d))
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_feed_lines_are_parsed_once_per_row(spark, tables_root):
+    from postlytics.plans import feed
+    d = os.path.join(tables_root, "sf0.001")
+    for job in (feed.quarantined_lines, feed.late_posts_daily, feed.filter_followed_posts,
+                feed.author_posts_from_topic):
+        assert _plan(job(spark, d)).count("from_json") == 1, job.__name__
