@@ -4,6 +4,7 @@
 * :func:`top_k_per_group` ranks inside hash buckets first, so a hot group never
   lands whole in one window task.
 * :func:`number_rows` gives a global 1-based ordinal without a single-partition window.
+* :func:`where_once` filters on an expensive derived column without re-evaluating it.
 """
 
 from __future__ import annotations
@@ -77,3 +78,18 @@ def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column],
             .withColumn(col, (F.coalesce(F.col("_offset"), F.lit(0))
                               + F.row_number().over(inner)).cast("bigint"))
             .drop("_bucket", "_offset"))
+
+
+def where_once(df: DataFrame, condition: Column) -> DataFrame:
+    """Keep rows where ``condition`` holds, evaluating it once per row.
+
+    A plain ``where`` on a column computed by an expensive expression (a JSON
+    parse, tokenising and scoring) is pushed below the projection that computes it,
+    with the expression inlined once per reference (and below any exchange, into the
+    scan task). Turning the condition into a
+    generated column keeps the filter above the parse: Spark does not push a filter
+    on a generator's output below the generator.
+    """
+    flagged = df.withColumn("_keep", condition)
+    kept = flagged.select("*", F.explode_outer(F.array(F.col("_keep"))).alias("_pass"))
+    return kept.where(F.col("_pass")).drop("_keep", "_pass")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlytics import DEFAULT_TZ
 from postlytics.functions.text import directed_flag
 from postlytics.functions.times import local_time, parse_feed_time
+from postlytics.operators.common import where_once
 
 
 def filter_language(posts: DataFrame, lang: str = "en") -> DataFrame:
@@ -32,7 +33,7 @@ def with_times(posts: DataFrame, tz: str = DEFAULT_TZ, time_col: str = "created_
 def timed_posts(tweets: DataFrame, tz: str = DEFAULT_TZ, lang: str | None = "en") -> DataFrame:
     """Posts (in ``lang`` unless None) whose creation time parses, with ``ts`` and ``local``."""
     base = filter_language(tweets, lang) if lang is not None else tweets
-    return with_times(base, tz).where(F.col("ts").isNotNull())
+    return where_once(with_times(base, tz), F.col("ts").isNotNull())
 
 
 def drop_missing_time(posts: DataFrame, time_col: str = "created_at") -> DataFrame:

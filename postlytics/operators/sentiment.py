@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from postlytics import DEFAULT_TZ
 from postlytics.functions.text import tokens_of
 from postlytics.functions.times import export_label, trunc_local
-from postlytics.operators.common import collect_small
+from postlytics.operators.common import collect_small, where_once
 from postlytics.sources.wordlists import NEGATIVE, POSITIVE
 
 # Largest word list, in (word, polarity) rows, that scoring will compile into the plan.
@@ -45,10 +45,12 @@ def _is_in(col: Column, words: tuple[str, ...]) -> Column:
 
 
 def score_tokens(tokens: Column, words: WordSets) -> Column:
-    """Positive hits minus negative hits; a repeated token counts each time."""
-    pos = F.size(F.filter(tokens, lambda t: _is_in(t, words.positive)))
-    neg = F.size(F.filter(tokens, lambda t: _is_in(t, words.negative)))
-    return (pos - neg).cast("int")
+    """Positive hits minus negative hits; a repeated token counts each time. One pass
+    over the tokens."""
+    def step(acc, t):
+        return (acc + F.when(_is_in(t, words.positive), 1).otherwise(0)
+                - F.when(_is_in(t, words.negative), 1).otherwise(0))
+    return F.aggregate(tokens, F.lit(0), step).cast("int")
 
 
 def token_match(token: Column, words: WordSets) -> Column:
@@ -80,8 +82,8 @@ def score_posts(posts: DataFrame, words: WordSets, text_col: str = "text") -> Da
 
 
 def label_sentiment(scored: DataFrame) -> DataFrame:
-    """Drop neutral rows and add ``sentiment`` by the sign of ``score``."""
-    return scored.where(F.col("score") != 0).withColumn("sentiment", sentiment_class(F.col("score")))
+    """Drop neutral rows and add ``sentiment`` by the sign of ``score`` (scored once)."""
+    return where_once(scored, F.col("score") != 0).withColumn("sentiment", sentiment_class(F.col("score")))
 
 
 def token_matches(posts: DataFrame, words: WordSets, id_col: str = "post_id") -> DataFrame:

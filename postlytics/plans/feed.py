@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
 from postlytics.operators.common import collect_small
-from postlytics.sources.feed import involves, posts_of, quarantine_reason, where_once, with_parsed
+from postlytics.operators.common import where_once
+from postlytics.sources.feed import involves, posts_of, quarantine_reason, with_parsed
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
 from postlytics.streaming.jobs import author_post_rows

@@ -50,3 +50,13 @@ def test_feed_lines_are_parsed_once_per_row(spark, tables_root):
     for job in (feed.quarantined_lines, feed.late_posts_daily, feed.filter_followed_posts,
                 feed.author_posts_from_topic):
         assert _plan(job(spark, d)).count("from_json") == 1, job.__name__
+
+
+def test_scoring_and_time_parsing_run_once_per_row(spark, tables_root):
+    from postlytics.plans import authors
+    d = os.path.join(tables_root, "sf0.001")
+    for job in (sentiment.sentiment_per_minute, sentiment.label_post_sentiment,
+                hashtags.sentiment_per_hashtag_daily, authors.author_sentiment_daily):
+        plan = _plan(job(spark, d))
+        assert plan.count("x00-\\x1F") == 1, job.__name__
+        assert plan.count("try_to_timestamp") <= 1, job.__name__
