@@ -194,8 +194,17 @@ TAG_SENTIMENT_DAILY_SQL = f"""WITH {scored_cte(timed_english_sql())},
 tagged AS (SELECT CAST(local AS DATE) AS day, score, unnest({CARRIED.format(tags=HASHTAGS.format(t='text'))}) AS tag FROM scored)
 SELECT day, tag, count(*) FILTER (WHERE score > 0) AS positive, count(*) FILTER (WHERE score < 0) AS negative,
   count(*) FILTER (WHERE score = 0) AS neutral, avg(score) AS mean_score FROM tagged GROUP BY 1, 2"""
-TREND_VOLUME_SQL = rf"""WITH p AS ({_TAGGED}),
+# Restates the rule with a regular expression built per term: slow, for small tables.
+TREND_VOLUME_BY_PATTERN_SQL = rf"""WITH p AS ({_TAGGED}),
 m AS (SELECT t.line_no, count(*) AS n FROM p, trend_terms t WHERE CASE WHEN starts_with(t.term, '#')
     THEN len(list_filter(p.tags, lambda x: regexp_matches(x, '\Q' || t.term || '\E([^\p{{L}}\p{{N}}_]|$)'))) > 0
     ELSE contains(lower(p.text), lower(t.term)) END GROUP BY t.line_no)
 SELECT t.line_no, t.term, coalesce(m.n, 0) AS posts FROM trend_terms t LEFT JOIN m USING (line_no)"""
+# The same counts with '#word' terms tested as carried tag cores.
+TREND_VOLUME_SQL = rf"""WITH p AS (SELECT *, {CARRIED.format(tags='tags')} AS cores FROM ({_TAGGED})),
+m AS (SELECT t.line_no, count(*) AS n FROM p, trend_terms t WHERE CASE
+    WHEN regexp_full_match(t.term, '#[\p{{L}}\p{{N}}_]+') THEN list_contains(p.cores, t.term)
+    WHEN starts_with(t.term, '#')
+    THEN len(list_filter(p.tags, lambda x: regexp_matches(x, '\Q' || t.term || '\E([^\p{{L}}\p{{N}}_]|$)'))) > 0
+    ELSE contains(lower(p.text), lower(t.term)) END GROUP BY t.line_no)
+SELECT t.line_no, t.term, coalesce(m.n, 0) AS posts FROM trend_terms t LEFT JOIN m USING (line_no)"""
