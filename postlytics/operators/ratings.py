@@ -100,7 +100,8 @@ def learned_classifier(consensus: DataFrame, english: DataFrame, words: WordSets
     labels = list(model.stages[0].labelsArray[0])
     out = model.stages[2].transform(model.stages[1].transform(with_labels))
     out = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels).transform(out)
-    predictions = out.select("post_id", "predicted", "held_out")
+    predictions = out.select("post_id", "predicted",
+                             (F.col("held_out") & F.col("label_text").isNotNull()).alias("held_out"))
     held = out.where(F.col("held_out") & F.col("label_text").isNotNull())
     report = held.agg(
         F.count(F.lit(1)).alias("held_out_posts"),

@@ -63,4 +63,5 @@ def test_classifier_at_least_as_accurate_as_the_lexicon(spark, tables_root):
     assert report.model_accuracy >= report.lexicon_accuracy
     preds = result.predictions
     assert preds.count() == preds.select("post_id").distinct().count()
+    assert preds.where("held_out").count() == report.held_out_posts
     assert set(r[0] for r in preds.select("predicted").distinct().collect()) <= {"positive", "negative", "neutral"}
