@@ -13,8 +13,10 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Feed creation time, e.g. 'Wed May 13 19:30:05 +0000 2015'. Spark cannot parse the
-# weekday name, so it is cut off (not checked) and the rest parsed with FEED_TIME_REST.
+# Feed creation time, e.g. 'Wed May 13 19:30:05 +0000 2015': the whole value must have
+# this shape, always in UTC. Spark cannot parse the weekday name, so it is cut off (not
+# checked) and the rest parsed with FEED_TIME_REST.
+FEED_TIME_SHAPE = r"^\S{3} \S{3} \d{2} \d{2}:\d{2}:\d{2} \+0000 \d{4}$"
 FEED_TIME_REST = "MMM dd HH:mm:ss Z yyyy"
 # Local minute text written by the scoring run, e.g. '2024-03-20 06:25:00'.
 LOCAL_MINUTE_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -23,8 +25,7 @@ LOCAL_MINUTE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 def parse_feed_time(created_at: Column) -> Column:
     """Instant of a feed time string; null for null, empty or malformed values."""
     rest = F.substr(created_at, F.lit(5))
-    return F.when(created_at.rlike(r"^\S{3} "),
-                  F.try_to_timestamp(rest, F.lit(FEED_TIME_REST)))
+    return F.when(created_at.rlike(FEED_TIME_SHAPE), F.try_to_timestamp(rest, F.lit(FEED_TIME_REST)))
 
 
 def parse_local_time(text: Column, fmt: str = LOCAL_MINUTE_FORMAT) -> Column:

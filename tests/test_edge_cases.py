@@ -123,7 +123,9 @@ def test_rolling_mean(spark, values, expected):
 
 def test_feed_time_and_labels(spark):
     df = spark.createDataFrame([("Wed May 13 19:30:05 +0000 2015",), ("N/A",), ("",), (None,),
-                                ("2024-03-27T18:34:05Z",)], "c string")
+                                ("2024-03-27T18:34:05Z",), ("Wed May 13 19:30:05 +0100 2015",),
+                                ("Wed May 13 19:30:05 +0000 2015 ",), ("Wed May 32 19:30:05 +0000 2015",)],
+                               "c string")
     ts = TM.parse_feed_time(F.col("c"))
     rows = df.select(TM.local_time(ts, "Asia/Karachi").alias("l"), TM.hour_label(ts, "Asia/Karachi").alias("h"),
                      TM.export_label(ts, "Asia/Karachi").alias("e"),
