@@ -58,25 +58,25 @@ def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Co
 
 
 def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column],
-                col: str = "position") -> DataFrame:
-    """Add a global 1-based ordinal ``col`` under ``order``.
+                col: str = "position", partition_by: Sequence[str] = (), start: int = 1) -> DataFrame:
+    """Add an ordinal ``col`` (from ``start``) under ``order``, per ``partition_by`` group
+    or over the whole table.
 
     ``bucket`` must be a coarse key whose order agrees with ``order`` (a day for a
-    time order). Rows are numbered inside each bucket and shifted by the row count of
-    all earlier buckets, so no window ever spans the whole table. The numbering window
-    already clusters rows by bucket, so the join with the per-bucket offsets (one row
-    per bucket) reuses that partitioning.
+    time order). Rows are numbered inside each (group, bucket) and shifted by the row
+    count of the group's earlier buckets, so no window ever spans a whole group. The
+    numbering window already clusters rows by bucket, so the join with the per-bucket
+    offsets (one row per bucket) reuses that partitioning.
     """
+    keys = list(partition_by)
     keyed = df.withColumn("_bucket", bucket)
-    sizes = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_bucket",
-        (F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    inner = Window.partitionBy("_bucket").orderBy(*order)
-    return (keyed.join(offsets, "_bucket")
-            .withColumn(col, (F.coalesce(F.col("_offset"), F.lit(0))
-                              + F.row_number().over(inner)).cast("bigint"))
+    sizes = keyed.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*keys, "_bucket", F.sum("_n").over(earlier).alias("_offset"))
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*order)
+    return (keyed.join(offsets, [*keys, "_bucket"])
+            .withColumn(col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.row_number().over(inner)
+                              + F.lit(start - 1)).cast("bigint"))
             .drop("_bucket", "_offset"))
 
 

@@ -61,3 +61,33 @@ def test_minute_counters_sum_to_the_non_neutral_posts(spark, tables_root):
     counted = SP.sentiment_per_minute(spark, d).agg(F.sum("counter")).first()[0]
     labelled = S.label_sentiment(SP.scored_timed_posts(spark, d)).count()
     assert counted == labelled
+
+
+def _brute_smooth(values, k=10):
+    back, ahead = (k - 1) // 2, k // 2
+    n = len(values)
+    if n < k:
+        return [None] * n
+    full = {i: sum(values[i - back:i + ahead + 1]) / k for i in range(back, n - ahead)}
+    return [full[min(max(i, back), n - 1 - ahead)] for i in range(n)]
+
+
+@SLOW
+@given(series=st.dictionaries(st.sampled_from(["positive", "negative"]),
+                              st.lists(st.tuples(st.integers(0, 5000), st.integers(1, 9)), max_size=60),
+                              min_size=1))
+def test_rolling_mean_matches_brute_force(spark, series):
+    import datetime as dt
+    from postlytics.operators.series import rolling_mean
+    base = dt.datetime(2024, 3, 20)
+    rows, expected = [], {}
+    for cls, points in series.items():
+        minutes = sorted({m: c for m, c in points}.items())
+        for (m, c), smooth in zip(minutes, _brute_smooth([c for _, c in minutes])):
+            rows.append((base + dt.timedelta(minutes=7 * m), cls, c))
+            expected[(base + dt.timedelta(minutes=7 * m), cls)] = smooth
+    df = spark.createDataFrame(rows, "dt timestamp_ntz, sentiment string, counter bigint")
+    got = {(r.dt, r.sentiment): r.smooth for r in rolling_mean(df).collect()}
+    assert got.keys() == expected.keys()
+    for key, value in expected.items():
+        assert (got[key] is None and value is None) or abs(got[key] - value) < 1e-9, key
