@@ -100,10 +100,10 @@ def word_hits(posts: DataFrame, words: WordSets, lexicon: DataFrame) -> DataFram
     so the aggregation needs no post identity and combines map-side.
     """
     every = sorted(set(words.positive) | set(words.negative))
-    matched = F.filter(tokens_of(F.col("text")), lambda t: _is_in(t, tuple(every)))
-    per_post = posts.select(F.explode(F.transform(
-        F.array_distinct(matched),
-        lambda w: F.struct(w.alias("word"), F.size(F.filter(matched, lambda x: x == w)).alias("n")))).alias("m"))
+    matched = posts.select(F.filter(tokens_of(F.col("text")), lambda t: _is_in(t, tuple(every))).alias("m"))
+    per_post = matched.select(F.explode(F.transform(
+        F.array_distinct("m"),
+        lambda w: F.struct(w.alias("word"), F.size(F.filter("m", lambda x: x == w)).alias("n")))).alias("m"))
     counts = per_post.groupBy(F.col("m.word").alias("word")).agg(
         F.sum("m.n").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("posts"))
     return counts.join(lexicon.select("word", "polarity").distinct(), "word") \

@@ -55,7 +55,7 @@ def test_feed_lines_are_parsed_once_per_row(spark, tables_root):
 def test_scoring_and_time_parsing_run_once_per_row(spark, tables_root):
     from postlytics.plans import authors
     d = os.path.join(tables_root, "sf0.001")
-    for job in (sentiment.sentiment_per_minute, sentiment.label_post_sentiment,
+    for job in (sentiment.sentiment_per_minute, sentiment.label_post_sentiment, sentiment.lexicon_word_hits,
                 hashtags.sentiment_per_hashtag_daily, authors.author_sentiment_daily):
         plan = _plan(job(spark, d))
         assert plan.count("x00-\\x1F") == 1, job.__name__
