@@ -10,8 +10,8 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import tokens_of, trim_space
-from postlytics.operators.sentiment import WordSets, _is_in, score_tokens, three_way_class
+from postlytics.functions.text import trim_space
+from postlytics.operators.sentiment import WordSets, hits_of, score_of, three_way_class
 
 LABELS = ("positive", "negative", "neutral")
 
@@ -46,7 +46,7 @@ def lexicon_agreement(consensus: DataFrame, english: DataFrame, words: WordSets)
     """(rating, predicted, n): confusion counts of human consensus vs the lexicon class."""
     labelled = consensus.where(F.col("rating").isNotNull()).select("post_id", "rating")
     posts = distinct_english_posts(english.join(labelled.select("post_id"), "post_id", "left_semi"))
-    predicted = posts.select("post_id", three_way_class(score_tokens(tokens_of(F.col("text")), words))
+    predicted = posts.select("post_id", three_way_class(score_of("text", words))
                              .alias("predicted"))
     return (labelled.join(predicted, "post_id")
             .groupBy("rating", "predicted").agg(F.count(F.lit(1)).alias("n")))
@@ -73,12 +73,11 @@ def learned_classifier(consensus: DataFrame, english: DataFrame, words: WordSets
     tried and dropped: on the rated sample they overfit and lost to the lexicon.
     """
     posts = distinct_english_posts(english)
-    tokens = tokens_of(F.col("text"))
 
     def hits(ws: tuple[str, ...]):
-        return F.size(F.filter(tokens, lambda t: _is_in(t, ws))).cast("double")
+        return hits_of("text", ws).cast("double")
 
-    lex = three_way_class(score_tokens(tokens, words))
+    lex = three_way_class(score_of("text", words))
     featured = posts.select(
         "post_id", hits(words.positive).alias("pos_hits"), hits(words.negative).alias("neg_hits"),
         hits(normalized.positive).alias("norm_pos_hits"), hits(normalized.negative).alias("norm_neg_hits"),

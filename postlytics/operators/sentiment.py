@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
-from postlytics.functions.text import tokens_of
+from postlytics.functions.text import SPACE_PATTERN, STRIP_PATTERN, tokens_of
 from postlytics.functions.times import export_label, trunc_local
 from postlytics.operators.common import collect_small, where_once
 from postlytics.sources.wordlists import NEGATIVE, POSITIVE
@@ -40,24 +40,45 @@ class WordSets:
         return WordSets(self.negative, self.positive)
 
 
-def _is_in(col: Column, words: tuple[str, ...]) -> Column:
-    return col.isin(list(words)) if words else F.lit(False)
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def score_tokens(tokens: Column, words: WordSets) -> Column:
-    """Positive hits minus negative hits; a repeated token counts each time. One pass
-    over the tokens."""
-    def step(acc, t):
-        return (acc + F.when(_is_in(t, words.positive), 1).otherwise(0)
-                - F.when(_is_in(t, words.negative), 1).otherwise(0))
-    return F.aggregate(tokens, F.lit(0), step).cast("int")
+def _in_words(var: str, words: tuple[str, ...]) -> str:
+    """SQL membership test of ``var`` in ``words``. Written as SQL text so the JVM
+    builds the whole list in one call; the optimizer turns it into a hash set."""
+    return f"({var} IN ({', '.join(_sql_string(w) for w in words)}))" if words else "false"
 
 
-def token_match(token: Column, words: WordSets) -> Column:
-    """'both', 'positive', 'negative' or 'none' for one token."""
-    p, n = _is_in(token, words.positive), _is_in(token, words.negative)
-    return (F.when(p & n, F.lit("both")).when(p, F.lit(POSITIVE))
-            .when(n, F.lit(NEGATIVE)).otherwise(F.lit("none")))
+def tokens_sql(text_col: str) -> str:
+    """SQL text of the tokens of column ``text_col`` (same rules as ``tokens_of``)."""
+    return (f"filter(split(lower(regexp_replace({text_col}, r'{STRIP_PATTERN}', '')), r'{SPACE_PATTERN}'), "
+            f"x -> x != '')")
+
+
+def score_of(text_col: str, words: WordSets) -> Column:
+    """Positive hits minus negative hits of the tokens of ``text_col``; a repeated token
+    counts each time. One pass over the tokens."""
+    step = (f"acc + IF({_in_words('t', words.positive)}, 1, 0) "
+            f"- IF({_in_words('t', words.negative)}, 1, 0)")
+    return F.expr(f"CAST(aggregate({tokens_sql(text_col)}, 0, (acc, t) -> {step}) AS INT)")
+
+
+def hits_of(text_col: str, words: tuple[str, ...]) -> Column:
+    """How many tokens of ``text_col`` are in ``words``."""
+    return F.expr(f"size(filter({tokens_sql(text_col)}, t -> {_in_words('t', words)}))")
+
+
+def matched_tokens_of(text_col: str, words: tuple[str, ...]) -> Column:
+    """The tokens of ``text_col`` that are in ``words``, in order, repeats kept."""
+    return F.expr(f"filter({tokens_sql(text_col)}, t -> {_in_words('t', words)})")
+
+
+def token_match(token_col: str, words: WordSets) -> Column:
+    """'both', 'positive', 'negative' or 'none' for the token in column ``token_col``."""
+    p, n = _in_words(token_col, words.positive), _in_words(token_col, words.negative)
+    return F.expr(f"CASE WHEN {p} AND {n} THEN 'both' WHEN {p} THEN '{POSITIVE}' "
+                  f"WHEN {n} THEN '{NEGATIVE}' ELSE 'none' END")
 
 
 def sentiment_class(score: Column) -> Column:
@@ -78,7 +99,7 @@ def with_tokens(posts: DataFrame, text_col: str = "text") -> DataFrame:
 
 def score_posts(posts: DataFrame, words: WordSets, text_col: str = "text") -> DataFrame:
     """Add ``score`` (int) to each post row."""
-    return posts.withColumn("score", score_tokens(tokens_of(F.col(text_col)), words))
+    return posts.withColumn("score", score_of(text_col, words))
 
 
 def label_sentiment(scored: DataFrame) -> DataFrame:
@@ -90,7 +111,7 @@ def token_matches(posts: DataFrame, words: WordSets, id_col: str = "post_id") ->
     """One row per token occurrence: (post_id, position, token, match)."""
     exploded = posts.select(F.col(id_col), F.posexplode(tokens_of(F.col("text"))).alias("position", "token"))
     return exploded.select(id_col, F.col("position").cast("int"), "token",
-                           token_match(F.col("token"), words).alias("match"))
+                           token_match("token", words).alias("match"))
 
 
 def word_hits(posts: DataFrame, words: WordSets, lexicon: DataFrame) -> DataFrame:
@@ -100,7 +121,7 @@ def word_hits(posts: DataFrame, words: WordSets, lexicon: DataFrame) -> DataFram
     so the aggregation needs no post identity and combines map-side.
     """
     every = sorted(set(words.positive) | set(words.negative))
-    matched = posts.select(F.filter(tokens_of(F.col("text")), lambda t: _is_in(t, tuple(every))).alias("m"))
+    matched = posts.select(matched_tokens_of("text", tuple(every)).alias("m"))
     per_post = matched.select(F.explode(F.transform(
         F.array_distinct("m"),
         lambda w: F.struct(w.alias("word"), F.size(F.filter("m", lambda x: x == w)).alias("n")))).alias("m"))
