@@ -244,3 +244,12 @@ def test_report_tables_agree_with_the_single_jobs(spark, tables_root):
     row = none.summary.first()
     assert (row.total, row.originals, row.pct_repost, row.first_seen_label) == (0, 0, None, None)
     assert none.type_counts.count() == 0 and none.hourly_long.count() == 0
+
+
+def test_word_lists_with_quotes_and_backslashes(spark):
+    # made-up word lists holding characters that need escaping in SQL text
+    words = S.WordSets(positive=("it's", "back\\slash", "café", "good"), negative=("o'clock", "\\u0041", "bad"))
+    df = spark.createDataFrame([("Café GOOD bad",), ("it's o'clock",), ("A u0041",)], "text string")
+    assert [r.score for r in S.score_posts(df, words).collect()] == [1, 0, 0]
+    matches = S.token_matches(df.withColumn("post_id", F.lit(1)), words).where("match != 'none'")
+    assert sorted(r.token for r in matches.collect()) == ["bad", "café", "good"]
