@@ -87,3 +87,12 @@ def test_range_read_pushes_the_filter(spark):
     pushed = next(line for line in plan.splitlines() if "PushedFilters" in line)
     assert "GreaterThanOrEqual(" in pushed and "LessThanOrEqual(" in pushed
     assert [r.counter for r in df.collect()] == [1]
+
+
+def test_legacy_lookback_keeps_the_range_rows(spark, tables_root):
+    from postlytics.plans.series import sentiment_date_range
+    d = os.path.join(tables_root, "sf0.01")
+    default = {(r.dt, r.sentiment, r.counter) for r in sentiment_date_range(spark, d).collect()}
+    legacy = sentiment_date_range(spark, d, legacy_lookback=True).collect()
+    assert {(r.dt, r.sentiment, r.counter) for r in legacy} == default
+    assert sorted(r.position for r in legacy) == list(range(1, len(legacy) + 1))
