@@ -71,7 +71,7 @@ def author_posts_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_followed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic posts by, replying to or reposting a followed account, and how."""
     parsed = with_parsed(_topic(spark, tables_dir, FOLLOWED_TOPIC), "value")
-    how = involves(F.col("j"), followed_ids(spark, tables_dir))
+    how = involves("j", followed_ids(spark, tables_dir))
     posts = where_once(parsed.withColumn("how", how), (F.col("kind") == "post") & F.col("how").isNotNull())
     return posts.select("msg_offset", "part_no", F.col("j.id").alias("post_id"),
                         F.col("j.user.id").alias("user_id"), "how")
@@ -81,7 +81,7 @@ def followed_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed post lines with text that involve a followed account, unchanged."""
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
     ok = (F.col("kind") == "post") & F.col("j.text").isNotNull() & \
-        involves(F.col("j"), followed_ids(spark, tables_dir)).isNotNull()
+        involves("j", followed_ids(spark, tables_dir)).isNotNull()
     return where_once(parsed, ok).select("line")
 
 
