@@ -88,7 +88,9 @@ def followed_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_to_topic(lines: DataFrame, topic: str, bootstrap_servers: str | None = None,
                      stand_in_dir: str | None = None) -> None:
     """Send each line as one unkeyed message. With ``bootstrap_servers`` through Spark's
-    Kafka sink; otherwise appended to a folder of records standing in for the topic."""
+    Kafka sink; otherwise appended to a folder of records standing in for the topic, with
+    an arrival time, the writing partition as ``part_no`` and a per-partition increasing
+    ``msg_offset``, so the folder streams like the topic (``topic_records``)."""
     messages = lines.select(F.lit(None).cast("string").alias("key"), F.col("line").alias("value"))
     if bootstrap_servers:
         (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
@@ -96,7 +98,10 @@ def publish_to_topic(lines: DataFrame, topic: str, bootstrap_servers: str | None
         return
     if not stand_in_dir:
         raise ValueError("give bootstrap_servers or stand_in_dir")
-    messages.withColumn("topic", F.lit(topic)).write.mode("append").partitionBy("topic").parquet(stand_in_dir)
+    records = messages.select("key", "value", F.current_timestamp().alias("arrival"),
+                              F.spark_partition_id().alias("part_no"),
+                              F.monotonically_increasing_id().alias("msg_offset"), F.lit(topic).alias("topic"))
+    records.write.mode("append").partitionBy("topic").parquet(stand_in_dir)
 
 
 def read_topic_messages(spark: SparkSession, topic: str, stand_in_dir: str) -> DataFrame:
