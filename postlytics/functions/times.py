@@ -107,8 +107,13 @@ def local_first_seen_label(local: Column, abbreviation: str) -> Column:
 
 
 def trunc_local(unit: str, local: Column) -> Column:
-    """Truncate a zone-less local time to ``unit`` ('minute', 'hour', ...), staying zone-less."""
-    return F.date_trunc(unit, local).cast("timestamp_ntz")
+    """Truncate a zone-less local time to 'minute', 'hour' or 'day', staying zone-less.
+    Built from the value's own fields, so the session time zone plays no part."""
+    if unit not in ("minute", "hour", "day"):
+        raise ValueError(f"unsupported unit {unit!r}")
+    hour = F.hour(local) if unit in ("minute", "hour") else F.lit(0)
+    minute = F.minute(local) if unit == "minute" else F.lit(0)
+    return F.make_timestamp_ntz(F.year(local), F.month(local), F.dayofmonth(local), hour, minute, F.lit(0))
 
 
 def floor_local(local: Column, minutes: int) -> Column:
