@@ -33,9 +33,20 @@ def parse_local_time(text: Column, fmt: str = LOCAL_MINUTE_FORMAT) -> Column:
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """Zone-less UTC wall clock of instant ``ts``, computed from its epoch microseconds so
+    the session time zone plays no part."""
+    micros = F.unix_micros(ts)
+    day_micros = F.lit(86_400_000_000)
+    days = F.floor(micros / day_micros)
+    rest = (micros - days * day_micros).cast("decimal(18,0)") / F.lit(1_000_000)
+    midnight = F.date_from_unix_date(days.cast("int")).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(secs=rest.cast("decimal(18,6)"))
+
+
 def local_time(ts: Column, tz: str) -> Column:
     """Wall-clock time in ``tz`` (zone name or fixed offset) of instant ``ts``."""
-    return F.convert_timezone(None, F.lit(tz), ts.cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock(ts))
 
 
 def local_date(ts: Column, tz: str) -> Column:

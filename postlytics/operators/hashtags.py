@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postlytics import DEFAULT_TZ
 from postlytics.functions.text import (carried_tags, directed_flag, extract_hashtags,
                                        has_tag_substring, has_whole_tag, repost_flag)
-from postlytics.functions.times import first_seen_label, floor_local, trunc_local
+from postlytics.functions.times import first_seen_label, floor_local, local_time, trunc_local
 from postlytics.operators.common import top_k_per_group
 
 RETWEET_LABEL = "Re-tweets"
@@ -95,7 +95,7 @@ def first_seen(matched: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """One row: earliest local time among matches and its label; nulls with no match."""
     earliest = matched.agg(F.min("ts").alias("ts"))
     return earliest.select(
-        F.convert_timezone(None, F.lit(tz), F.col("ts").cast("timestamp_ntz")).alias("first_seen"),
+        local_time(F.col("ts"), tz).alias("first_seen"),
         first_seen_label(F.col("ts"), tz).alias("label"))
 
 

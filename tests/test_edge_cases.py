@@ -253,3 +253,20 @@ def test_word_lists_with_quotes_and_backslashes(spark):
     assert [r.score for r in S.score_posts(df, words).collect()] == [1, 0, 0]
     matches = S.token_matches(df.withColumn("post_id", F.lit(1)), words).where("match != 'none'")
     assert sorted(r.token for r in matches.collect()) == ["bad", "café", "good"]
+
+
+def test_local_time_ignores_the_session_zone(spark):
+    # 08:30 and 09:30 UTC on 2024-11-03 are both 01:30 on Los Angeles wall clocks
+    instants = [dt.datetime(2024, 11, 3, 8, 30, 15, 250000, tzinfo=dt.timezone.utc),
+                dt.datetime(2024, 11, 3, 9, 30, 15, 250000, tzinfo=dt.timezone.utc)]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([(int(t.timestamp() * 1_000_000),) for t in instants], "us bigint") \
+            .select(F.timestamp_micros("us").alias("ts"))
+        rows = df.select(TM.local_time(F.col("ts"), "Asia/Karachi").alias("l"),
+                         TM.trunc_local("minute", TM.local_time(F.col("ts"), "Asia/Karachi")).alias("m")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert [r.l for r in rows] == [dt.datetime(2024, 11, 3, 13, 30, 15, 250000), dt.datetime(2024, 11, 3, 14, 30, 15, 250000)]
+    assert [r.m for r in rows] == [dt.datetime(2024, 11, 3, 13, 30), dt.datetime(2024, 11, 3, 14, 30)]
