@@ -270,3 +270,11 @@ def test_local_time_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert [r.l for r in rows] == [dt.datetime(2024, 11, 3, 13, 30, 15, 250000), dt.datetime(2024, 11, 3, 14, 30, 15, 250000)]
     assert [r.m for r in rows] == [dt.datetime(2024, 11, 3, 13, 30), dt.datetime(2024, 11, 3, 14, 30)]
+
+
+def test_minute_text_parse_rejects_impossible_values(spark):
+    from postlytics.operators.series import parse_minute
+    df = spark.createDataFrame([("2024-03-20 06:25:00",), ("2024-02-30 00:00:00",), ("2024-03-20 24:00:00",),
+                                ("2024-03-20 6:25:00",), ("2024-03-20 06:25:00 ",), ("NA",), ("",)], "dt string")
+    got = [r[0] for r in df.select(parse_minute(F.col("dt"))).collect()]
+    assert got == [dt.datetime(2024, 3, 20, 6, 25)] + [None] * 6
