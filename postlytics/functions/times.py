@@ -29,7 +29,10 @@ def parse_feed_time(created_at: Column) -> Column:
 
 
 def parse_local_time(text: Column, fmt: str = LOCAL_MINUTE_FORMAT) -> Column:
-    """Zone-less local time of a wall-clock string; null when it does not parse."""
+    """Zone-less local time of a wall-clock string in format ``fmt``; null when it does
+    not parse. The text is read through the session time zone, which is exact with a UTC
+    session; for the counts table's fixed format ``operators.series.parse_minute`` reads
+    the fields directly."""
     return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
 
 
