@@ -6,9 +6,9 @@ activity, feed health, archiving, export and retention. Every job is a plan of
 built-in DataFrame / SQL operations; the package holds no Python UDFs.
 
 Time convention: post instants are TIMESTAMP values; local wall-clock columns are
-TIMESTAMP_NTZ derived from them with a ``tz`` argument (default ``Asia/Karachi``).
-Run the session with ``spark.sql.session.timeZone=UTC`` so zone-less values print
-and format as their wall clock.
+TIMESTAMP_NTZ derived from them with a ``tz`` argument (default ``Asia/Karachi``),
+without reading the session time zone. Labels are formatted through the session zone,
+so a UTC session (recommended) formats every wall clock exactly.
 """
 
 DEFAULT_TZ = "Asia/Karachi"
