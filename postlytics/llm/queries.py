@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import bpe, fuzzy_lines, ngram_join, quality, token_file, toxicity
+from postlytics.llm import bpe, fuzzy_lines, ngram_join, quality, repeats, token_file, toxicity
 from postlytics.llm.decontaminate import find_benchmark_items
 from postlytics.llm.samples import labelled_sample, score_documents
 from postlytics.sources.tables import read_table
@@ -86,3 +86,9 @@ def repeated_line_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = documents.select("doc_id", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).alias("n_lines"))
     return (counts.join(fuzzy_lines.repeated_lines(documents), "doc_id", "left")
             .select("doc_id", "n_lines", F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str, length: int = 100) -> DataFrame:
+    """How many bytes of every document repeat an earlier passage, and a digest of what remains."""
+    return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
