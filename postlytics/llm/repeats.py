@@ -22,7 +22,7 @@ from postlytics.sources.workspace import run_dir
 #: Bytes of a sampled q-gram, and of the grams that start the sort.
 GRAM, FIRST_GRAM = 24, 8
 #: A q-gram with more different surroundings than this in one slice of documents, or in one bucket, is compared window by window.
-MANY_IN_SLICE, MANY_IN_BUCKET = 16, 20_000
+MANY_IN_SLICE, MANY_IN_BUCKET = 64, 20_000
 COPY, OPEN, CROWDED = 0, 1, 2
 
 
@@ -105,6 +105,14 @@ def _arrow(schema: str, columns: dict[str, list | np.ndarray]) -> pa.RecordBatch
                                       [x.split()[0] for x in schema.split(", ")])
 
 
+def _by_bucket(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket in use with the places of its rows."""
+    order = np.argsort(bucket, kind="stable")
+    edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for number in np.flatnonzero(np.diff(edges)).tolist():
+        yield number, order[edges[number]:edges[number + 1]]
+
+
 def _first_buckets(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """Segments dealt out by q-gram. Copies within a slice of documents are settled here, so a passage that fills the
     corpus sends one row for each slice; they travel in buckets of their own, with q-gram 0."""
@@ -129,11 +137,8 @@ def _first_buckets(documents: DataFrame, length: int, buckets: int) -> DataFrame
             grams, bodies, doc_ids, starts, windows = (np.concatenate([part[k][part[5]] for part in parts]) for k in range(5))
             settled = grams == 0
             bucket = np.where(settled, starts + doc_ids, (grams >> np.uint64(8)).astype(np.int64)) % buckets
-            order = np.argsort(bucket, kind="stable")
-            edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
             rows: dict[str, list] = {name: [] for name in ["bucket", *KINDS]}
-            for number in np.flatnonzero(np.diff(edges)).tolist():
-                own = order[edges[number]:edges[number + 1]]
+            for number, own in _by_bucket(bucket, buckets):
                 rows["bucket"].append(number)
                 for (name, kind), values in zip(KINDS.items(), (grams, bodies, doc_ids, starts, windows)):
                     rows[name].append(values[own].astype(kind).tobytes())
@@ -171,7 +176,8 @@ def _settle(segments: DataFrame) -> DataFrame:
     return segments.mapInArrow(run, SPANS)
 
 
-TEXTS = "bucket int, doc_id long, start long, windows int, bytes binary"
+TEXT_KINDS = {"doc_id": "<i8", "start": "<i8", "windows": "<i4", "size": "<i4"}
+TEXTS = "bucket int, " + ", ".join(f"{name} binary" for name in TEXT_KINDS) + ", bytes binary"
 
 
 def _open_texts(documents: DataFrame, spans: DataFrame, length: int, buckets: int) -> DataFrame:
@@ -198,10 +204,16 @@ def _open_texts(documents: DataFrame, spans: DataFrame, length: int, buckets: in
             known = _repeats(new, ids, begin) if len(hashes) else new
             use = new | known
             texts += [b"" if copy else data[place:place + length].tobytes() for place, copy in zip(single[use], known[use])]
-            yield _arrow(TEXTS, {
-                "bucket": np.concatenate([(grams[whole].astype(np.uint64) >> np.uint64(8)) % np.uint64(buckets), (hashes[use] >> np.uint64(8)) % np.uint64(buckets)]).astype(np.int32),
-                "doc_id": np.concatenate([doc_ids[whole], ids[use]]), "start": np.concatenate([starts[whole], begin[use]]),
-                "windows": np.concatenate([windows[whole], np.ones(use.sum(), np.int32)]), "bytes": texts})
+            bucket = np.concatenate([grams[whole].astype(np.uint64), hashes[use]]) // np.uint64(256) % np.uint64(buckets)
+            columns = (np.concatenate([doc_ids[whole], ids[use]]), np.concatenate([starts[whole], begin[use]]),
+                       np.concatenate([windows[whole], np.ones(use.sum(), np.int32)]), np.array([len(text) for text in texts]))
+            rows: dict[str, list] = {name: [] for name in ["bucket", *TEXT_KINDS, "bytes"]}
+            for number, own in _by_bucket(bucket, buckets):
+                rows["bucket"].append(number)
+                for (name, kind), values in zip(TEXT_KINDS.items(), columns):
+                    rows[name].append(values[own].astype(kind).tobytes())
+                rows["bytes"].append(b"".join([texts[place] for place in own.tolist()]))
+            yield _arrow(TEXTS, rows)
 
     listed = spans.where(f"kind != {COPY}").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "gram", "kind")).alias("spans"))
     return documents.join(listed, "doc_id").select("doc_id", "text", "spans").mapInArrow(run, TEXTS)
@@ -210,17 +222,18 @@ def _open_texts(documents: DataFrame, spans: DataFrame, length: int, buckets: in
 def _sorted_copies(texts: DataFrame, length: int) -> DataFrame:
     """Runs of windows that also start earlier, among the segments of each bucket."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        if not parts:
+        found: dict[str, list[bytes]] = {name: [] for name in [*TEXT_KINDS, "bytes"]}
+        for batch in batches:
+            for name, values in found.items():
+                values.extend(batch.column(name).to_pylist())
+        if not found["size"]:
             return
-        table = pa.Table.from_batches(parts)
-        sizes = np.array([len(x) for x in table["bytes"].to_pylist()])
-        doc_ids, starts, windows = (table[name].to_numpy() for name in ("doc_id", "start", "windows"))
+        doc_ids, starts, windows, sizes = (np.frombuffer(b"".join(found[name]), kind) for name, kind in TEXT_KINDS.items())
         known = sizes == 0
         out = [(doc_ids[known], starts[known], windows[known])]
         doc_ids, starts, windows, sizes = (x[~known] for x in (doc_ids, starts, windows, sizes))
         if len(sizes):
-            data = np.frombuffer(b"".join(table["bytes"].to_pylist()), np.uint8)
+            data = np.frombuffer(b"".join(found["bytes"]), np.uint8)
             row = np.repeat(np.arange(len(sizes)), windows)
             step = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows)
             pointers = equal_windows(data, length)[np.repeat(np.cumsum(sizes) - sizes, windows) + step]
