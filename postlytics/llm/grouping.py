@@ -45,13 +45,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                      near: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                      near: Callable[[Column, Column], Column] | None = None, sketches: DataFrame | None = None,
+                      alike: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """(a, b) links between members (bucket, id, mark) of a bucket that `verify` accepts, enough to connect every group.
 
     First each member of a bucket is compared with the smallest id in it, which is linear in the bucket's size and
     joins most groups. Then, only in buckets that still hold more than one group, all pairs of members from
     different groups are compared. So every pair that shares a bucket is either compared or already in one group,
-    and no bucket is expanded into all of its pairs. `near` is a cheap test of two marks that comes before `verify`.
+    and no bucket is expanded into all of its pairs. `near` is a cheap test of two marks that comes before `verify`. Larger
+    `sketches` (id, sketch) only join the second step, where pairs that are not `alike` are left out.
     """
     close = near or (lambda left, right: F.lit(True))
     pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "mark")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
@@ -62,9 +64,12 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     labelled = (shared.where("n > 2 and id != pivot.id").join(groups, "id", "left")
                 .select("bucket", "id", "mark", F.coalesce("group", "id").alias("group")))
     mixed = labelled.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    open_members = saved(labelled.join(mixed, "bucket", "left_semi"))
-    other = open_members.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("id", "mark", "group")))
+    open_members = labelled.join(mixed, "bucket", "left_semi")
+    open_members = saved(open_members.withColumn("sketch", F.lit(0)) if sketches is None else open_members.join(sketches, "id"))
+    similar = alike(F.col("sketch"), F.col("other_sketch")) if alike else F.lit(True)
+    other = open_members.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("id", "mark", "group", "sketch")))
     rest = (open_members.join(other, "bucket")
-            .where((F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group")) & close(F.col("mark"), F.col("other_mark")))
+            .where((F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group")) 
+                   & close(F.col("mark"), F.col("other_mark")) & similar)
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     return first.unionByName(saved(verify(rest)))

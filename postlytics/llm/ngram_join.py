@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm.grouping import connected_components, linked_in_buckets, saved
@@ -24,20 +24,39 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tup
     return best
 
 
-def band_hashes(values: np.ndarray, first: np.ndarray, bands: int, rows: int) -> np.ndarray:
-    """One hash for each text and band, over the least values of `rows` hash functions; texts must not be empty."""
+def signatures(values: np.ndarray, first: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """One hash for each text and band, over the least values of `rows` hash functions, and a sketch: four bits of each
+    least value, 16 to a 64-bit number. Texts must not be empty."""
     draw = np.random.default_rng(11)
     low = (values >> np.uint64(32)).astype(np.uint32)
     total = np.zeros((len(first) - 1, bands), np.uint64)
+    sketch = np.zeros((len(first) - 1, -(-bands * rows // 16)), np.uint64)
     for band in range(bands):
         mixed = np.full(len(first) - 1, band + 1, np.uint64)
-        for _ in range(rows):
+        for row in range(rows):
             factor, shift = np.uint32(draw.integers(1 << 31) * 2 + 1), np.uint32(draw.integers(1 << 32))
             scrambled = low * factor + shift
             scrambled = (scrambled ^ (scrambled >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-            mixed = mix(mixed * BASE + np.minimum.reduceat(scrambled, first[:-1]))
+            least = np.minimum.reduceat(scrambled, first[:-1])
+            mixed = mix(mixed * BASE + least)
+            word, place = divmod(band * rows + row, 16)
+            sketch[:, word] |= (mix(least.astype(np.uint64)) & np.uint64(15)) << np.uint64(4 * place)
         total[:, band] = mixed
-    return total
+    return total, sketch
+
+
+def likely_similar(left: Column, right: Column, hashes: int, threshold: float) -> Column:
+    """Whether two sketches differ in no more least values than a pair at the threshold does, give or take three
+    standard deviations; one such pair in a thousand fails."""
+    chance = (1 - threshold) * 15 / 16
+    most = hashes * chance + 3 * math.sqrt(hashes * chance * (1 - chance))
+
+    def differing(place: int) -> Column:
+        bits = F.get(left, F.lit(place)).bitwiseXOR(F.get(right, F.lit(place)))
+        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
+
+    return sum((differing(place) for place in range(1, -(-hashes // 16))), differing(0)) <= most
 
 
 def _sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -46,7 +65,7 @@ def _sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, copy, bands) of every document with a word and an id; documents of the same words have the same `copy`."""
+    """(doc_id, copy, bands, sketch) of every document with a word and an id; documents of the same words have the same `copy`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, first_word, values, first = _sets(batch, n)
@@ -55,14 +74,15 @@ def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFram
                 continue
             starts, ends = first_word[full], first_word[full + 1]
             keys = np.stack([SpanHashes(hashes).of(starts, ends), SpanHashes(mix(hashes)).of(starts, ends)], 1)
-            found = band_hashes(values, np.append(first[full], first[-1]), bands, rows)
+            found, sketch = signatures(values, np.append(first[full], first[-1]), bands, rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(full)), pa.array([key.tobytes() for key in keys], pa.binary()),
-                 pa.ListArray.from_arrays(np.arange(len(full) + 1, dtype=np.int32) * bands, pa.array(found.ravel().view(np.int64)))],
-                ["doc_id", "copy", "bands"])
+                 *(pa.ListArray.from_arrays(np.arange(len(full) + 1, dtype=np.int32) * part.shape[1], pa.array(part.ravel().view(np.int64)))
+                   for part in (found, sketch))],
+                ["doc_id", "copy", "bands", "sketch"])
 
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, copy binary, bands array<long>")
+        run, "doc_id long, copy binary, bands array<long>, sketch array<long>")
 
 
 def _full_sets(documents: DataFrame, n: int) -> DataFrame:
@@ -94,7 +114,8 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
     """
     bands, rows = choose_bands(threshold, recall)
     marked = saved(_signatures(documents, n, bands, rows))
-    copies = saved(marked.groupBy("copy").agg(F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies"), F.first("bands").alias("bands")))
+    copies = saved(marked.groupBy("copy").agg(F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies"), F.first("bands").alias("bands"),
+                                              F.first("sketch").alias("sketch")))
     members = copies.select(F.explode("bands").alias("bucket"), "id", F.lit(0).alias("mark"))
 
     repeated = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -118,7 +139,10 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
                 .join(grams.select(F.col("id").alias("b"), F.col("grams").alias("right")), "b")
                 .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
-    links = saved(linked_in_buckets(members, verify).distinct())
+    def alike(left: Column, right: Column) -> Column:
+        return likely_similar(left, right, bands * rows, threshold)
+
+    links = saved(linked_in_buckets(members, verify, sketches=copies.select("id", "sketch"), alike=alike).distinct())
     groups = connected_components(links)
     sizes = copies.select("id", "copies")
     both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
