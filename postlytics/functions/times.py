@@ -70,29 +70,49 @@ def offset_text(minutes: Column) -> Column:
     return F.format_string("%s%02d%02d", sign, (m / 60).cast("int"), (m % 60).cast("int"))
 
 
-def zone_abbreviations(tz: str, years: range = range(1990, 2041)) -> dict[int, str]:
-    """Short zone names of ``tz`` keyed by UTC offset in minutes (e.g. {300: 'PKT'}).
+def zone_name_changes(tz: str) -> dict[int, list[tuple[int, str]]]:
+    """Short names of ``tz`` by UTC offset in minutes, each with the epoch second from
+    which it holds for that offset, e.g. {300: [(..., 'PKT')]}.
 
-    Read from the IANA database on the driver; a fixed offset maps to itself.
+    Read from the IANA database on the driver at every month's start from 1900 to 2100,
+    the change itself found by halving; a fixed offset has no names.
     """
     try:
         zone = ZoneInfo(tz)
     except Exception:
         return {}
-    names: dict[int, str] = {}
-    for year in years:
-        for month in (1, 4, 7, 10):
-            moment = _dt.datetime(year, month, 15, 12, tzinfo=_dt.timezone.utc).astimezone(zone)
-            names.setdefault(int(moment.utcoffset().total_seconds() // 60), moment.tzname())
+
+    def at(second: int) -> tuple[int, str]:
+        moment = (_dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(seconds=second)).astimezone(zone)
+        return int(moment.utcoffset().total_seconds() // 60), moment.tzname()
+
+    epoch = _dt.datetime(1970, 1, 1)
+    months = [int((_dt.datetime(year, month, 1) - epoch).total_seconds()) for year in range(1900, 2101) for month in range(1, 13)]
+    offset, name = at(months[0])
+    names: dict[int, list[tuple[int, str]]] = {offset: [(months[0], name)]}
+    for low, high in zip(months, months[1:]):
+        if at(low) == at(high):
+            continue
+        before = at(low)
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if at(middle) == before else (low, middle)
+        offset, name = at(high)
+        known = names.setdefault(offset, [])
+        if not known or known[-1][1] != name:
+            known.append((high, name))
     return names
 
 
 def zone_abbreviation(ts: Column, tz: str) -> Column:
     """Short zone name of ``tz`` at instant ``ts`` ('PKT'; 'EET' or 'EEST')."""
-    minutes = utc_offset_minutes(ts, tz)
+    minutes, second = utc_offset_minutes(ts, tz), F.unix_seconds(ts)
     expr = offset_text(minutes)
-    for offset, name in zone_abbreviations(tz).items():
-        expr = F.when(minutes == offset, F.lit(name)).otherwise(expr)
+    for offset, changes in zone_name_changes(tz).items():
+        name = F.lit(changes[0][1])
+        for start, later in changes[1:]:
+            name = F.when(second >= start, F.lit(later)).otherwise(name)
+        expr = F.when(minutes == offset, name).otherwise(expr)
     return expr
 
 
@@ -132,6 +152,6 @@ def trunc_local(unit: str, local: Column) -> Column:
 
 def floor_local(local: Column, minutes: int) -> Column:
     """Floor a zone-less local time to a multiple of ``minutes`` since midnight."""
-    hour = trunc_local("hour", local)
-    step = F.floor(F.minute(local) / minutes) * minutes
-    return hour + F.make_dt_interval(mins=step.cast("int"))
+    since_midnight = F.hour(local) * 60 + F.minute(local)
+    step = F.floor(since_midnight / minutes) * minutes
+    return trunc_local("day", local) + F.make_dt_interval(mins=step.cast("int"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.operators.common import broadcast_if_small, top_k_per_group
+from postlytics.operators.common import top_k_per_group
 
 
 def archive_links(tweets: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def archive_links(tweets: DataFrame) -> DataFrame:
 def followed_activity(tweets: DataFrame, followed: DataFrame) -> DataFrame:
     """Per followed account: distinct posts it wrote, received as replies, had reposted.
 
-    Links are semi-joined to the (size-checked, broadcast) account list first, then
+    Links are semi-joined to the account list first, then
     de-duplicated on (id, how, account) so copies of a post count once; the final
     count per account combines map-side, so a very active account is no hot spot.
     """
-    accounts = broadcast_if_small(followed.select(F.col("account_id").alias("account")))
+    accounts = followed.select(F.col("account_id").alias("account"))
     pairs = archive_links(tweets).join(accounts, "account", "left_semi").distinct()
     counts = pairs.groupBy("account").agg(
         F.count_if(F.col("how") == "by").alias("posts_by"),
@@ -45,7 +45,7 @@ def top_authors_daily(timed_posts: DataFrame, k: int = 10) -> DataFrame:
                   .distinct()
                   .groupBy("day", "user_id").agg(F.count(F.lit(1)).alias("posts")))
     ranked = top_k_per_group(per_author, ["day"], [F.col("posts").desc(), F.col("user_id").asc()],
-                             k, bucket_col="user_id")
+                             k)
     return ranked.select("day", F.col("rank").cast("int"), "user_id", "posts")
 
 
@@ -57,10 +57,13 @@ def approx_distinct_authors_daily(timed_posts: DataFrame, lg_k: int = 16) -> Dat
         F.hll_sketch_estimate(F.hll_sketch_agg(F.col("user.id"), lg_k)).alias("authors"))
 
 
-def author_sentiment_daily(scored_posts: DataFrame, followed: DataFrame) -> DataFrame:
-    """Per local day and followed author: posts, positive, negative and mean score."""
-    accounts = broadcast_if_small(followed.select(F.col("account_id")))
-    mine = scored_posts.join(accounts, F.col("user.id") == F.col("account_id"), "inner")
+def posts_by(posts: DataFrame, followed: DataFrame) -> DataFrame:
+    """Posts written by followed accounts, with ``account_id``."""
+    return posts.join(followed.select("account_id"), F.col("user.id") == F.col("account_id"))
+
+
+def author_sentiment_daily(mine: DataFrame) -> DataFrame:
+    """Per local day and account of scored posts: posts, positive, negative and mean score."""
     s = F.col("score")
     return mine.groupBy(F.to_date("local").alias("day"), "account_id").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(s > 0).alias("positive"),

@@ -1,8 +1,6 @@
 """Plan-shaping helpers used across operators.
 
-* :func:`broadcast_if_small` broadcasts a join side only after counting it.
-* :func:`top_k_per_group` ranks inside hash buckets first, so a hot group never
-  lands whole in one window task.
+* :func:`top_k_per_group` keeps the first rows of each group.
 * :func:`number_rows` gives a global 1-based ordinal without a single-partition window.
 * :func:`where_once` filters on an expensive derived column without re-evaluating it.
 """
@@ -14,47 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join may broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``limit`` rows; else leave it to
-    a shuffle join. The check reads at most ``limit + 1`` rows."""
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
-
-
-def collect_small(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small table (word lists, account lists) to the driver, refusing more
-    than ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; refusing to collect it")
-    return rows
-
-
 def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order: Sequence[Column],
-                    k: int, bucket_col: str, buckets: int = 64,
-                    rank_col: str = "rank") -> DataFrame:
+                    k: int, rank_col: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group under a total ``order``, with ranks 1..k.
-
-    Rows are first ranked within (group, hash bucket of ``bucket_col``); only the top
-    ``k`` of each bucket survive to the final per-group ranking. The result is exact
-    because the global top ``k`` of a group is inside the union of its buckets' top
-    ``k``; the largest window task then holds ``buckets * k`` rows per group instead of
-    the whole group.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(bucket_col)), F.lit(buckets))
-    local = Window.partitionBy(*[F.col(c) for c in group_cols], bucket.alias("_b")).orderBy(*order)
-    pruned = (df.withColumn("_b", bucket)
-              .withColumn("_local_rank", F.row_number().over(local))
-              .where(F.col("_local_rank") <= k)
-              .drop("_b", "_local_rank"))
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (pruned.withColumn(rank_col, F.row_number().over(final))
-            .where(F.col(rank_col) <= k))
+    Spark limits each task's groups to ``k`` rows before the shuffle."""
+    window = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(window)).where(F.col(rank_col) <= k)
 
 
 def number_rows(df: DataFrame, bucket: Column, order: Sequence[Column],

@@ -154,7 +154,7 @@ def trending(timed_posts: DataFrame, every_minutes: int = 15, k: int = 35) -> Da
         F.explode(F.array_distinct(extract_hashtags(F.col("text")))).alias("tag"))
     counts = per_post.groupBy("period_start", "tag").agg(F.count(F.lit(1)).alias("posts"))
     ranked = top_k_per_group(counts, ["period_start"], [F.col("posts").desc(), F.col("tag").asc()],
-                             k, bucket_col="tag")
+                             k)
     return ranked.select("period_start", F.col("rank").cast("int"), "tag", "posts")
 
 
@@ -174,7 +174,7 @@ def term_volume(timed_posts: DataFrame, terms: list[tuple[int, str]]) -> DataFra
     if core_terms:
         wanted = spark.createDataFrame(core_terms, "line_no int, tag string")
         cores = timed_posts.select(F.explode(carried_tags(extract_hashtags(F.col("text")))).alias("tag"))
-        parts.append(cores.join(F.broadcast(wanted), "tag").select("line_no"))
+        parts.append(cores.join(wanted, "tag").select("line_no"))
     if other_terms:
         tagged = timed_posts.select(extract_hashtags(F.col("text")).alias("tags"),
                                     F.lower(F.col("text")).alias("lowered"))

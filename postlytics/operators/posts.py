@@ -45,7 +45,7 @@ def drop_missing_time(posts: DataFrame, time_col: str = "created_at") -> DataFra
 def filter_recent(posts: DataFrame, now: str, minutes: int = 5, local_col: str = "local") -> DataFrame:
     """Posts with local time strictly after ``now - minutes``; no upper bound."""
     cutoff = F.lit(now).cast("timestamp_ntz") - F.make_dt_interval(mins=F.lit(minutes))
-    return posts.where(F.col(local_col) > cutoff)
+    return where_once(posts, F.col(local_col) > cutoff)
 
 
 def directed_posts(posts: DataFrame, text_col: str = "text") -> DataFrame:

@@ -1,7 +1,7 @@
 """Lexicon sentiment: token matching, scores, classes and per-minute counts.
 
-Word lists are small and fixed-size, so they are collected once (behind a size
-check) and compiled into hash-set membership tests (Spark's ``InSet``). Scoring is
+Word lists are small and fixed-size, so they are collected whole, once,
+and compiled into hash-set membership tests (Spark's ``InSet``). Scoring is
 then a narrow, per-row expression: no join, no shuffle, no Python.
 """
 
@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from postlytics import DEFAULT_TZ
 from postlytics.functions.text import SPACE_PATTERN, STRIP_PATTERN, tokens_of
 from postlytics.functions.times import export_label, trunc_local
-from postlytics.operators.common import collect_small, where_once
+from postlytics.operators.common import where_once
 from postlytics.sources.wordlists import NEGATIVE, POSITIVE
 
-# Largest word list, in (word, polarity) rows, that scoring will compile into the plan.
-LEXICON_WORD_LIMIT = 200_000
-
 
 @dataclass(frozen=True)
 class WordSets:
@@ -31,7 +28,7 @@ class WordSets:
 
     @classmethod
     def from_lexicon(cls, lexicon: DataFrame) -> "WordSets":
-        rows = collect_small(lexicon.select("word", "polarity").distinct(), LEXICON_WORD_LIMIT, "lexicon")
+        rows = lexicon.select("word", "polarity").distinct().collect()
         pos = sorted({r.word for r in rows if r.polarity == POSITIVE})
         neg = sorted({r.word for r in rows if r.polarity == NEGATIVE})
         return cls(tuple(pos), tuple(neg))

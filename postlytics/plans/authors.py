@@ -38,8 +38,8 @@ def approx_distinct_authors_daily(spark: SparkSession, tables_dir: str, tz: str
 
 def author_sentiment_daily(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """Per local day and followed account: class counts and mean score of English posts."""
-    scored = score_posts(timed_english(spark, tables_dir, tz), word_sets(spark, tables_dir))
-    return A.author_sentiment_daily(scored, read_table(spark, tables_dir, "followed_accounts"))
+    mine = A.posts_by(timed_english(spark, tables_dir, tz), read_table(spark, tables_dir, "followed_accounts"))
+    return A.author_sentiment_daily(score_posts(mine, word_sets(spark, tables_dir)))
 
 
 def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,25 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
-from postlytics.operators.common import collect_small
 from postlytics.operators.common import where_once
-from postlytics.sources.feed import involves, posts_of, quarantine_reason, with_parsed
+from postlytics.sources.feed import posts_of, quarantine_reason, with_involvement, with_parsed
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
 from postlytics.streaming.jobs import author_post_rows
 
-# Largest followed-accounts list compiled into the plan.
-ACCOUNT_LIMIT = 100_000
 FOLLOWED_TOPIC = "followed-posts"
 
 
-def followed_ids(spark: SparkSession, tables_dir: str) -> list[int]:
-    """The followed account ids, collected behind a size check."""
-    rows = collect_small(read_table(spark, tables_dir, "followed_accounts").select("account_id"),
-                         ACCOUNT_LIMIT, "followed accounts")
-    return [r.account_id for r in rows]
-
-
 def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed line that cannot become a usable post, with the first reason."""
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
@@ -71,8 +61,8 @@ def author_posts_from_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_followed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic posts by, replying to or reposting a followed account, and how."""
     parsed = with_parsed(_topic(spark, tables_dir, FOLLOWED_TOPIC), "value")
-    how = involves("j", followed_ids(spark, tables_dir))
-    posts = where_once(parsed.withColumn("how", how), (F.col("kind") == "post") & F.col("how").isNotNull())
+    posts = with_involvement(where_once(parsed, F.col("kind") == "post"),
+                             read_table(spark, tables_dir, "followed_accounts")).where("how is not null")
     return posts.select("msg_offset", "part_no", F.col("j.id").alias("post_id"),
                         F.col("j.user.id").alias("user_id"), "how")
 
@@ -80,9 +70,8 @@ def filter_followed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def followed_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed post lines with text that involve a followed account, unchanged."""
     parsed = with_parsed(read_table(spark, tables_dir, "feed_lines"))
-    ok = (F.col("kind") == "post") & F.col("j.text").isNotNull() & \
-        involves("j", followed_ids(spark, tables_dir)).isNotNull()
-    return where_once(parsed, ok).select("line")
+    posts = where_once(parsed, (F.col("kind") == "post") & F.col("j.text").isNotNull())
+    return with_involvement(posts, read_table(spark, tables_dir, "followed_accounts")).where("how is not null").select("line")
 
 
 def publish_to_topic(lines: DataFrame, topic: str, bootstrap_servers: str | None = None,
@@ -122,35 +111,19 @@ def publish_posts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "f
     return read_topic_messages(spark, topic, target)
 
 
-def scan_json_inferred(spark: SparkSession, path: str, out_dir: str | None = None,
-                       sampling_ratio: float = 1.0) -> DataFrame:
-    """Parse JSON-lines files into a Parquet table, inferring the nested schema;
-    malformed lines are kept with the whole line in ``corrupt``. Columns: id,
-    created_at, lang, text, screen_name, is_delete, corrupt. The parsed table is
-    written out (Spark cannot query a raw JSON scan for its corrupt column alone)
-    and returned as stored."""
-    raw = (spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "corrupt")
-           .option("samplingRatio", sampling_ratio).option("lineSep", "\n").json(path))
-    names = set(raw.columns)
-
-    corrupt = F.col("corrupt") if "corrupt" in names else F.lit(None).cast("string")
-    valid = corrupt.isNull()
-
-    def field(name: str, path_expr: str, cast: str = "string"):
-        top = name.split(".")[0]
-        return F.when(valid, F.col(path_expr).cast(cast) if top in names else F.lit(None).cast(cast))
-
-    has_user = "user" in names and "screen_name" in raw.schema["user"].dataType.fieldNames() \
-        if "user" in names else False
-    table = raw.select(
-        field("id", "id", "bigint").alias("id"), field("created_at", "created_at").alias("created_at"),
-        field("lang", "lang").alias("lang"), field("text", "text").alias("text"),
-        F.when(valid, F.col("user.screen_name") if has_user else F.lit(None).cast("string")).alias("screen_name"),
-        (valid & F.col("delete").isNotNull() if "delete" in names else F.lit(False)).alias("is_delete"),
-        corrupt.alias("corrupt"))
-    target = out_dir or run_dir(spark, "feed-inferred")
-    table.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+def scan_json_inferred(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Read JSON-lines files without a fixed schema: each line becomes a variant, which
+    keeps whatever nested fields it has. Columns: id, created_at, lang, text, screen_name,
+    is_delete, corrupt; a line that is not one JSON object has only ``corrupt``, the whole
+    line. Blank lines are skipped. With ``out_dir`` the table is also written there."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    parsed = with_parsed(lines, "value").where("kind != 'empty'")
+    table = parsed.select(
+        "j.id", "j.created_at", "j.lang", "j.text", "j.user.screen_name", (F.col("kind") == "delete").alias("is_delete"),
+        F.when(F.col("kind") == "malformed", F.col("value")).alias("corrupt"))
+    if out_dir:
+        table.write.mode("append").parquet(out_dir)
+    return table
 
 
 # Reference SQL (DuckDB) restating the batch jobs above.

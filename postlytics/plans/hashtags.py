@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
 from postlytics.operators import hashtags as H
-from postlytics.operators.common import collect_small
 from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import filter_english_posts, timed_english
 from postlytics.plans.sentiment import word_sets
@@ -15,9 +14,6 @@ from postlytics.plans.sql_fragments import CARRIED, HASHTAGS, TRIMMED, scored_ct
 from postlytics.sources.tables import read_table
 from postlytics.sources.wordlists import load_trends as _load_trends
 
-# Largest trending-terms list that the volume job compiles into one pass.
-TREND_TERM_LIMIT = 10_000
-
 
 def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(post_id, tags): hashtags as written in each English post."""
@@ -124,7 +120,7 @@ def load_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trend_terms_volume(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
     """English posts mentioning each listed trending term; zero for unmentioned terms."""
     trends = load_trends(spark, tables_dir)
-    terms = [(r.line_no, r.term) for r in collect_small(trends, TREND_TERM_LIMIT, "trend terms")]
+    terms = [(r.line_no, r.term) for r in trends.collect()]
     counts = H.term_volume(timed_english(spark, tables_dir, tz), terms)
     joined = trends.join(counts, "line_no", "left")
     return joined.select("line_no", "term", F.coalesce("posts", F.lit(0)).cast("bigint").alias("posts"))

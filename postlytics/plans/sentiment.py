@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
 from postlytics.operators import posts as P
@@ -15,11 +16,6 @@ from postlytics.sources import wordlists as W
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
 
-# Domain terms that the live scorer adds to the word lists before scoring.
-EXTRA_POSITIVE = ("upgrade", "justice", "dhandlileaguehayakaro", "riging",
-                  "wewantnstoresignnow", "gonawazgo", "azadisquare", "Pakistan Khan")
-EXTRA_NEGATIVE = ("saynotopaidsmts", "ptikabsudhrogey", "FarewellJusticeWajihUddin")
-
 
 def load_lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, polarity) from the two word files, comments dropped, words as written."""
@@ -32,8 +28,7 @@ def load_lexicon_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extend_lexicon(spark: SparkSession, tables_dir: str,
-                   extra_positive: Sequence[str] = EXTRA_POSITIVE,
-                   extra_negative: Sequence[str] = EXTRA_NEGATIVE) -> DataFrame:
+                   extra_positive: Sequence[str] = (), extra_negative: Sequence[str] = ()) -> DataFrame:
     """The word lists plus caller-supplied domain terms, without duplicates."""
     return W.extend_lexicon(spark, load_lexicon(spark, tables_dir), extra_positive, extra_negative)
 
@@ -98,11 +93,12 @@ def recent_minute_counts(spark: SparkSession, tables_dir: str, now: str = "2024-
 def score_recent_window(spark: SparkSession, tables_dir: str, counts_dir: str | None = None,
                         now: str = "2024-04-03 05:00:00", minutes: int = 5, tz: str = DEFAULT_TZ) -> DataFrame:
     """The periodic scoring run: count the last ``minutes`` of English posts per local
-    minute and class, append them to the minute-counts table at ``counts_dir`` and
-    return the appended rows."""
-    rows = recent_minute_counts(spark, tables_dir, now, minutes, tz)
+    minute and class, append them to the minute-counts table at ``counts_dir``, which
+    stores minutes as text, and return them with typed minutes. The counts are computed once."""
+    rows = recent_minute_counts(spark, tables_dir, now, minutes, tz).checkpoint()
     target = counts_dir or run_dir(spark, "minute-counts")
-    rows.write.mode("append").parquet(target)
+    as_stored = rows.withColumn("dt", F.date_format("dt", "yyyy-MM-dd HH:mm:ss"))
+    as_stored.write.mode("append").parquet(target)
     return rows
 
 
@@ -115,10 +111,7 @@ def scored_archive_rows(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_
 LEXICON_SQL = f"WITH {LEXICON_CTE} SELECT word, polarity FROM lex"
 NORMALIZED_LEXICON_SQL = f"""WITH {LEXICON_CTE}
 SELECT DISTINCT {CLEAN.format(t='word')} AS word, polarity FROM lex WHERE {CLEAN.format(t='word')} <> ''"""
-EXTENDED_LEXICON_SQL = f"""WITH {LEXICON_CTE}
-SELECT word, polarity FROM lex UNION
-SELECT * FROM (VALUES {", ".join(f"('{w}', 'positive')" for w in EXTRA_POSITIVE)},
-                      {", ".join(f"('{w}', 'negative')" for w in EXTRA_NEGATIVE)}) AS t(word, polarity)"""
+EXTENDED_LEXICON_SQL = LEXICON_SQL  # without extra terms
 POST_SCORES_SQL = f"WITH {scored_cte(english_rows())} SELECT id AS post_id, text, score FROM scored"
 POST_LABELS_SQL = f"""WITH {scored_cte(english_rows())}
 SELECT id AS post_id, score, CASE WHEN score < 0 THEN 'negative' ELSE 'positive' END AS sentiment

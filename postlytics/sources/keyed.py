@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from postlytics.operators.common import collect_small
 from postlytics.sources.workspace import run_dir
 
 BUCKET = "bucket"
@@ -45,7 +44,7 @@ def upsert(spark: SparkSession, root: str, incoming: DataFrame, keys: Sequence[s
         first = reduce(fresh.drop(BUCKET).withColumn(INCOMING, F.lit(True))).drop(INCOMING)
         _write_buckets(first.withColumn(BUCKET, bucket_of(keys, buckets)), root, "errorifexists")
         return read_keyed(spark, root)
-    touched = [r[0] for r in collect_small(fresh.select(BUCKET).distinct(), buckets, "buckets")]
+    touched = [r[0] for r in fresh.select(BUCKET).distinct().collect()]
     current = spark.read.parquet(root).where(F.col(BUCKET).isin(touched)).withColumn(INCOMING, F.lit(False))
     union = current.unionByName(fresh.withColumn(INCOMING, F.lit(True)).select(*current.columns))
     merged = reduce(union.drop(BUCKET)).drop(INCOMING).withColumn(BUCKET, bucket_of(keys, buckets))

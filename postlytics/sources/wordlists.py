@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.functions.text import SPACE_PATTERN, clean_text
@@ -55,17 +55,6 @@ def load_trends(trend_terms: DataFrame) -> DataFrame:
 
 
 
-# Largest trends file that the reader numbers in one ordered pass.
-TREND_FILE_LIMIT = 100_000
-
-
 def read_trends_csv(spark: SparkSession, path: str) -> DataFrame:
-    """(line_no, term) of a headerless two-column CSV list (term, count) in file order;
-    the count column is dropped. Trend lists are short, so numbering them with one
-    ordered window is cheap; longer files are refused."""
-    raw = (spark.read.schema("term string, n int").option("header", False).csv(path)
-           .select("term", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_pos")))
-    if raw.limit(TREND_FILE_LIMIT + 1).count() > TREND_FILE_LIMIT:
-        raise ValueError("trends file is too long to number in one pass")
-    order = Window.orderBy("_file", "_pos")
-    return raw.select(F.row_number().over(order).cast("int").alias("line_no"), "term")
+    """(term) rows of a headerless two-column CSV list (term, count); the count is dropped."""
+    return spark.read.schema("term string, n int").option("header", False).csv(path).select("term")

@@ -191,7 +191,7 @@ def test_top_k_matches_a_plain_window(spark):
     rows = [(d, u, (u * 7 + d) % 5) for d in range(3) for u in range(200)]
     df = spark.createDataFrame(rows, "day int, user_id int, posts int")
     order = [F.col("posts").desc(), F.col("user_id").asc()]
-    got = top_k_per_group(df, ["day"], order, 10, bucket_col="user_id", buckets=7)
+    got = top_k_per_group(df, ["day"], order, 10)
     plain = df.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order))) \
         .where("rank <= 10")
     assert sorted(map(tuple, got.select("day", "rank", "user_id").collect())) == \

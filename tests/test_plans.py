@@ -15,12 +15,8 @@ def test_scoring_is_narrow_and_stays_in_the_jvm(spark, tables_root):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_narrow_text_scans_are_spread_and_wide_ones_left_alone(spark):
-    from postlytics.sources.tables import spread_if_narrow
-    narrow = spark.range(10).coalesce(1)
-    assert spread_if_narrow(narrow).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    wide = spark.range(10).repartition(spark.sparkContext.defaultParallelism + 3)
-    assert spread_if_narrow(wide) is wide
+def test_text_scans_have_no_round_robin_exchange(spark, tables_root):
+    assert "RoundRobin" not in _plan(posts.clean_post_text(spark, os.path.join(tables_root, "sf0.001")))
 
 
 def test_minute_counts_shuffle_once_after_partial_aggregation(spark, tables_root):
@@ -49,7 +45,7 @@ def test_feed_lines_are_parsed_once_per_row(spark, tables_root):
     d = os.path.join(tables_root, "sf0.001")
     for job in (feed.quarantined_lines, feed.late_posts_daily, feed.filter_followed_posts,
                 feed.author_posts_from_topic):
-        assert _plan(job(spark, d)).count("from_json") == 1, job.__name__
+        assert _plan(job(spark, d)).count("parseJson") == 1, job.__name__
 
 
 def test_scoring_and_time_parsing_run_once_per_row(spark, tables_root):

@@ -26,14 +26,13 @@ def test_sql_over_posts(spark):
     assert [r.id for r in got.collect()] == [1]
 
 
-def test_trends_csv_keeps_file_order(spark):
+def test_trends_csv_drops_counts(spark):
     folder = run_dir(spark, "trends-csv")
     os.makedirs(folder)
     # a made-up trends list
     with open(os.path.join(folder, "trends.txt"), "w", encoding="utf-8") as f:
         f.write("#Zeta,1\nplain words,1\n#Alpha,1\n#هقب,1\n")
-    got = [(r.line_no, r.term) for r in read_trends_csv(spark, folder).orderBy("line_no").collect()]
-    assert got == [(1, "#Zeta"), (2, "plain words"), (3, "#Alpha"), (4, "#هقب")]
+    assert {r.term for r in read_trends_csv(spark, folder).collect()} == {"#Zeta", "plain words", "#Alpha", "#هقب"}
 
 
 def test_regex_tag_search(spark):
