@@ -18,6 +18,12 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def both_ways(links: DataFrame) -> DataFrame:
+    """Every (a, b) link also as (b, a)."""
+    there, back = F.struct(F.col("a"), F.col("b")), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return links.select(F.inline(F.array(there, back)))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, group) for every id in (a, b) links; group is the smallest id that can be reached.
 
@@ -31,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct())
     before, now = None, state(edges)
     while now != before:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = both_ways(edges)
         nearest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         large = both.join(nearest, "a").where("b > a").select(F.col("least").alias("a"), "b")
         lowest = large.groupBy("b").agg(F.min("a").alias("least"))
@@ -40,8 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
                                                 F.struct(F.col("least").alias("a"), F.col("a").alias("b")))).alias("e"))
                       .select("e.a", "e.b").where("a < b").distinct())
         before, now = now, state(edges)
-    return edges.select(F.col("b").alias("id"), F.col("a").alias("group")).unionByName(
-        edges.select(F.col("a").alias("id"), F.col("a").alias("group")).distinct())
+    return edges.select(F.explode(F.array("a", "b")).alias("id"), F.col("a").alias("group")).distinct()
 
 
 def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFrame],

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.grouping import connected_components, linked_in_buckets, saved
+from postlytics.llm.grouping import both_ways, connected_components, linked_in_buckets, saved
 from postlytics.llm.text_arrays import BASE, SpanHashes, distinct, mix, shingles, slices, utf8, words
 
 
@@ -145,8 +145,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
     links = saved(linked_in_buckets(members, verify, sketches=copies.select("id", "sketch"), alike=alike).distinct())
     groups = connected_components(links)
     sizes = copies.select("id", "copies")
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    linked = both.join(sizes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
+    linked = both_ways(links).join(sizes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
     classes = (copies.select("copy", "id", "copies").join(groups, "id", "left").join(linked, "id", "left")
                .select("copy", F.coalesce("group", "id").alias("class_id"),
                        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
