@@ -71,7 +71,7 @@ class RankQueue:
 class BytePairCoder:
     """Encodes and decodes texts by merge ranks; the ids are the ranks."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cache: int = 250_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, cache: int = 400_000):
         self._ranks, self._cache = ranks, cache
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern)

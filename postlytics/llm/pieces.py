@@ -8,6 +8,7 @@ from itertools import islice
 
 #: A space that stands alone between two other characters; no token of the usual split patterns spans it from the left.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+SIGNS = ".,;:!?%*#$&|)\""
 SPACE_RUN = re.compile(r"^ |\s | \s| $")
 
 
@@ -16,6 +17,12 @@ def pieces(text: str) -> list[str]:
     return LONE_SPACE.split(text) if SPACE_RUN.search(text) else text.split(" ")
 
 
+def end_of_word(piece: str) -> int:
+    """Where the signs after a piece's last letter start. They are tokens of their own, so `word`, `word,` and `word.` share one."""
+    word = piece.rstrip(SIGNS)
+    return len(word) if word and word[-1].isalpha() else len(piece)
+
+
 class PieceEncoder:
     """Encodes texts to token ids (little-endian unsigned 32-bit), asking `encode` once for each new piece.
 
@@ -24,16 +31,24 @@ class PieceEncoder:
     emptied when it would hold more than `limit` pieces; that costs time, never a result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 250_000):
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = 400_000):
         self._encode, self._limit = encode, limit
         self._first: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
+        self._signs: dict[str, bytes] = {"": b""}
 
     def _learn(self, known: dict[str, bytes], wanted: set[str], before: str) -> None:
         if len(known) + len(wanted) > self._limit:
             known.clear()
         new = [piece for piece in wanted if piece not in known]
-        known.update(zip(new, self._encode([before + piece for piece in new])))
+        ends = [end_of_word(piece) for piece in new]
+        parts = list({piece[:end] for piece, end in zip(new, ends)} - known.keys())
+        known.update(zip(parts, self._encode([before + part for part in parts])))
+        signs = list({piece[end:] for piece, end in zip(new, ends)} - self._signs.keys())
+        self._signs.update(zip(signs, self._encode(signs)))
+        known.update([(piece, known[piece[:end]] + self._signs[piece[end:]]) for piece, end in zip(new, ends) if end < len(piece)])
+        if len(self._signs) > self._limit:
+            self._signs = {"": b""}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         cut = [pieces(text or "") for text in texts]

@@ -81,12 +81,23 @@ def encoder_for(tokenizer_json: str) -> PieceEncoder:
     """This Python worker's encoder for a byte-level tokenizer, kept with its cache for the tasks that follow."""
     key = hash(tokenizer_json)
     if key not in _encoders:
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        plain, marked = Tokenizer.from_str(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        plain.encode_special_tokens = True  # their strings in a text are ordinary text
+        specials = {token.content: number for number, token in plain.get_added_tokens_decoder().items() if token.special}
+        border, border_id = next(iter(specials.items()), ("", -1))
 
         def encode(pieces: list[str]) -> list[bytes]:
-            return [np.array(found.ids, "<u4").tobytes()
-                    for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            """Encodes many pieces at a time, with a special token between them to cut the ids apart again."""
+            if not border or any(token in piece for piece in pieces for token in specials):
+                return [np.array(found.ids, "<u4").tobytes() for found in plain.encode_batch_fast(pieces, add_special_tokens=False)]
+            out: list[bytes] = []
+            for low in range(0, len(pieces), 1000):
+                joined = border.join(pieces[low:low + 1000]) + border
+                ids = np.array(marked.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
+                ends = np.flatnonzero(ids == border_id)
+                data, starts = ids.tobytes(), np.concatenate([[0], ends[:-1] + 1])
+                out += [data[4 * start:4 * end] for start, end in zip(starts.tolist(), ends.tolist())]
+            return out
 
         _encoders.clear()
         _encoders[key] = PieceEncoder(encode)
