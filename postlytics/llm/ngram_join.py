@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from postlytics.llm.grouping import both_ways, connected_components, linked_in_buckets, saved
 from postlytics.llm.text_arrays import BASE, SpanHashes, distinct, mix, shingles, slices, utf8, words
 
+#: Bins of the parities that rule pairs out before their full sets are compared.
+PARITY_BINS = 1024
+
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
     """(bands, rows): the most selective split in which a pair at the threshold shares a band with chance `recall`."""
@@ -59,11 +62,32 @@ def likely_similar(left: Column, right: Column, hashes: int, threshold: float) -
     return sum((differing(place) for place in range(1, -(-hashes // 16))), differing(0)) <= most
 
 
+def parities(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each text's distinct values, whether an odd number of them falls into each of 1,024 bins, as 16 64-bit numbers."""
+    owner, place = np.repeat(np.arange(len(first) - 1), np.diff(first)), values & np.uint64(PARITY_BINS - 1)
+    bits = np.zeros((len(first) - 1, PARITY_BINS // 64), np.uint64)
+    np.bitwise_xor.at(bits, (owner, (place >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (place & np.uint64(63)))
+    return bits
+
+
+def possibly_similar(left: Column, right: Column, total: Column, threshold: float) -> Column:
+    """Whether two sets with `total` members together can reach the threshold, judged by their parities.
+
+    A value in one set only changes one bin at most, so sets differ in as many values as bins, or more. No similar pair fails.
+    """
+    bins = (F.bit_count(F.get(left, F.lit(word)).bitwiseXOR(F.get(right, F.lit(word)))) for word in range(PARITY_BINS // 64))
+    return sum(bins, F.lit(0)) <= total * (1 - threshold) / (1 + threshold) + 1e-6
+
+
 def _sets(batch: pa.RecordBatch, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     hashes, _, first_word = words(*utf8(batch.column("text"), lower=True))
     return hashes, first_word, *shingles(hashes, first_word, n)
 
 
+def _rows(table: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1], pa.array(table.ravel().view(np.int64)))
+
+
 def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
     """(doc_id, copy, bands, sketch) of every document with a word and an id; documents of the same words have the same `copy`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,8 +101,7 @@ def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFram
             found, sketch = signatures(values, np.append(first[full], first[-1]), bands, rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(full)), pa.array([key.tobytes() for key in keys], pa.binary()),
-                 *(pa.ListArray.from_arrays(np.arange(len(full) + 1, dtype=np.int32) * part.shape[1], pa.array(part.ravel().view(np.int64)))
-                   for part in (found, sketch))],
+                 _rows(found), _rows(sketch)],
                 ["doc_id", "copy", "bands", "sketch"])
 
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
@@ -86,15 +109,15 @@ def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFram
 
 
 def _full_sets(documents: DataFrame, n: int) -> DataFrame:
-    """(id, grams): the sorted distinct n-gram hashes of each text."""
+    """(id, grams, parity): the sorted distinct n-gram hashes of each text, five bytes each, and their parities."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             _, _, values, first = _sets(batch, n)
             values, first = distinct(values >> np.uint64(24), first)
             packed = [np.frombuffer(values[low:high].tobytes(), np.uint8).reshape(-1, 8)[:, :5].tobytes() for low, high in zip(first, first[1:])]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary())], ["id", "grams"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(packed, pa.binary()), _rows(parities(values, first))], ["id", "grams", "parity"])
 
-    return documents.mapInArrow(run, "id long, grams binary")
+    return documents.mapInArrow(run, "id long, grams binary, parity array<long>")
 
 
 def _unpacked(grams: bytes) -> np.ndarray:
@@ -121,7 +144,7 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
     repeated = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").select("bucket")
     wanted = members.join(repeated, "bucket", "left_semi").select("id").distinct()
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
-    grams = saved(_full_sets(texts, n).groupBy("id").agg(F.max("grams").alias("grams")))
+    grams = saved(_full_sets(texts, n).groupBy("id").agg(F.max(F.struct("grams", "parity")).alias("row")).select("id", "row.*"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,9 +163,12 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
                 .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
     def alike(left: Column, right: Column) -> Column:
-        return likely_similar(left, right, bands * rows, threshold)
+        return (likely_similar(left["sketch"], right["sketch"], bands * rows, threshold)
+                & possibly_similar(left["parity"], right["parity"], left["size"] + right["size"], threshold))
 
-    links = saved(linked_in_buckets(members, verify, sketches=copies.select("id", "sketch"), alike=alike).distinct())
+    sketches = (copies.select("id", "sketch").join(grams.select("id", "parity", (F.octet_length("grams") / 5).alias("size")), "id")
+                .select("id", F.struct("sketch", "parity", "size").alias("sketch")))
+    links = saved(linked_in_buckets(members, verify, sketches=sketches, alike=alike).distinct())
     groups = connected_components(links)
     sizes = copies.select("id", "copies")
     linked = both_ways(links).join(sizes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))

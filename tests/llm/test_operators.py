@@ -65,6 +65,34 @@ def test_similar_documents(spark, documents):
     assert len(ngram_join.similar_documents(documents).collect()) == len(ROWS)
 
 
+def test_groups_of_many_variants_match_brute_force(spark):
+    base, texts = prose(90).split(), {}
+    for doc_id in range(150):
+        words = list(base)
+        for place in DRAW.sample(range(90), DRAW.randint(0, 5)):
+            words[place] = DRAW.choice(WORDS)
+        texts[doc_id] = words
+    grams = {doc_id: {tuple(words[at:at + 5]) for at in range(86)} for doc_id, words in texts.items()}
+    group = {doc_id: doc_id for doc_id in texts}
+    for a in texts:
+        for b in range(a):
+            if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+                low, high = sorted((group[a], group[b]))
+                group = {doc_id: low if old == high else old for doc_id, old in group.items()}
+    assert 10 < len(set(group.values())) < 140
+    rows = spark.createDataFrame([(doc_id, " ".join(words)) for doc_id, words in texts.items()], "doc_id long, text string")
+    assert {row.doc_id: row.class_id for row in ngram_join.similar_documents(rows).collect()} == group
+
+
+def test_parities_differ_in_no_more_bins_than_sets_in_values():
+    sets = [np.unique(np.array([DRAW.randrange(5000) for _ in range(size)], np.uint64)) for size in (1, 40, 900, 3000)]
+    bits = ngram_join.parities(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    for one, left in zip(sets, bits):
+        assert np.bitwise_count(left).sum() <= len(one)
+        for other, right in zip(sets, bits):
+            assert np.bitwise_count(left ^ right).sum() <= len(np.setxor1d(one, other))
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(40).select(F.col("id").alias("b"), (F.col("id") + 1).alias("a")).unionByName(
         spark.createDataFrame([(100, 101), (101, 100)], "a long, b long"))
