@@ -61,8 +61,9 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     `sketches` (id, sketch) only join the second step, where pairs that are not `alike` are left out.
     """
     close = near or (lambda left, right: F.lit(True))
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "mark")).alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    shared = saved(members.join(pivots, "bucket").select("bucket", "id", "mark", "pivot", "n"))
+    repeated = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    together = saved(members.join(repeated, "bucket").select("bucket", "id", "mark", "n"))
+    shared = together.join(together.groupBy("bucket").agg(F.min(F.struct("id", "mark")).alias("pivot")), "bucket")
     first = saved(verify(shared.where((F.col("id") != F.col("pivot.id")) & close(F.col("mark"), F.col("pivot.mark")))
                          .select(F.col("pivot.id").alias("a"), F.col("id").alias("b")).distinct()))
     groups = connected_components(first)
@@ -74,7 +75,7 @@ def linked_in_buckets(members: DataFrame, verify: Callable[[DataFrame], DataFram
     similar = alike(F.col("sketch"), F.col("other_sketch")) if alike else F.lit(True)
     other = open_members.select("bucket", *(F.col(name).alias(f"other_{name}") for name in ("id", "mark", "group", "sketch")))
     rest = (open_members.join(other, "bucket")
-            .where((F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group")) 
+            .where((F.col("id") < F.col("other_id")) & (F.col("group") != F.col("other_group"))
                    & close(F.col("mark"), F.col("other_mark")) & similar)
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     return first.unionByName(saved(verify(rest)))

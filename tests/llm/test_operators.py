@@ -112,7 +112,8 @@ def test_repeated_lines_keep_one_occurrence(spark):
 
 
 def test_simhash_is_the_majority_of_each_bit(spark):
-    rows = [([DRAW.getrandbits(64) - (1 << 63) for _ in range(size)],) for size in (1, 2, 63, 64, 999, 20_000)]
+    rows = [([DRAW.getrandbits(64) - (1 << 63) for _ in range(size)],) for size in (1, 2, 15, 16, 255, 256, 999, 65_535, 65_536)]
+    rows += [([-1] * size,) for size in (15, 255, 65_535)]
     for hashes, mark in spark.createDataFrame(rows, "h array<long>").select("h", fuzzy_lines.simhash("h")).collect():
         assert mark % (1 << 64) == sum(1 << bit for bit in range(64) if sum(value >> bit & 1 for value in hashes) > len(hashes) // 2)
 
