@@ -104,18 +104,38 @@ def test_repeated_lines_keep_one_occurrence(spark):
     line = prose(120)
     rows = [(1, line + "\nOwn line."), (2, "own, LINE\n---\n" + line.replace(" ", " - ")), (3, line + "s"), (4, None), (5, ""), (None, line), (3, line + "s")]
     documents = spark.createDataFrame(rows, "doc_id int, text string").withColumn("bucket", F.lit(1))
-    removed = fuzzy_lines.repeated_lines(documents, radius=4)
+    removed = fuzzy_lines.repeated_lines(documents)
     assert {row.doc_id: row.removed_lines for row in removed.collect()} == {2: [0, 2], 3: [0]}
     kept = fuzzy_lines.drop_lines(documents, removed)
     assert kept.columns == documents.columns
     assert sorted((row.doc_id or 0, row.text) for row in kept.collect() if row.text) == [(0, line), (1, rows[0][1]), (2, "---")]
 
 
-def test_simhash_is_the_majority_of_each_bit(spark):
-    rows = [([DRAW.getrandbits(64) - (1 << 63) for _ in range(size)],) for size in (1, 2, 15, 16, 255, 256, 999, 65_535, 65_536)]
-    rows += [([-1] * size,) for size in (15, 255, 65_535)]
-    for hashes, mark in spark.createDataFrame(rows, "h array<long>").select("h", fuzzy_lines.simhash("h")).collect():
-        assert mark % (1 << 64) == sum(1 << bit for bit in range(64) if sum(value >> bit & 1 for value in hashes) > len(hashes) // 2)
+def edit_distance(left: str, right: str) -> int:
+    row = np.arange(len(right) + 1)
+    for place, letter in enumerate(left, 1):
+        changed = np.array([letter != other for other in right], int)
+        least = np.concatenate([[place], np.minimum(row[1:] + 1, row[:-1] + changed)])
+        row = np.minimum.accumulate(least - np.arange(len(least))) + np.arange(len(least))
+    return int(row[-1])
+
+
+def test_edited_lines_match_brute_force(spark):
+    """Lines of 2 to 30 words with up to a fifth of the words replaced, or one letter added; made up for the test."""
+    lines = []
+    for count in [2, 3, 4, 5, 7, 9, *range(10, 31)] * 3:
+        words = prose(count).split()
+        edited = list(words)
+        for place in DRAW.sample(range(count), DRAW.randint(0, count // 5)):
+            edited[place] = DRAW.choice(WORDS)
+        if edited == words:
+            edited[DRAW.randrange(count)] += "x"
+        lines += [" ".join(words), " ".join(edited)]
+    similar = [edit_distance(one, other) <= 0.2 * max(len(one), len(other)) + 1e-9 for one, other in zip(lines[::2], lines[1::2])]
+    assert sum(similar) > 60
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    removed = {row.doc_id for row in fuzzy_lines.repeated_lines(documents).collect()}
+    assert removed == {2 * pair + 1 for pair, alike in enumerate(similar) if alike}
 
 
 def test_benchmark_items(spark, documents):
