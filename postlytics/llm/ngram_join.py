@@ -10,11 +10,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.grouping import both_ways, connected_components, linked_in_buckets, saved
+from postlytics.llm.grouping import connected_components, linked_in_buckets, saved
 from postlytics.llm.text_arrays import BASE, SpanHashes, distinct, mix, shingles, slices, utf8, words
 
 #: Bins of the parities that rule pairs out before their full sets are compared.
 PARITY_BINS = 1024
+#: Sets, and bytes of them, that a block of a group holds on average at most, and n-grams that are compared at once.
+BLOCK_SETS, BLOCK_BYTES, COMPARED_GRAMS = 256, 16_000_000, 4096
 
 
 def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tuple[int, int]:
@@ -27,13 +29,11 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tup
     return best
 
 
-def signatures(values: np.ndarray, first: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash for each text and band, over the least values of `rows` hash functions, and a sketch: four bits of each
-    least value, 16 to a 64-bit number. Texts must not be empty."""
+def signatures(values: np.ndarray, first: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One hash for each text and band, over the least values of `rows` hash functions. Texts must not be empty."""
     draw = np.random.default_rng(11)
     low = (values >> np.uint64(32)).astype(np.uint32)
     total = np.zeros((len(first) - 1, bands), np.uint64)
-    sketch = np.zeros((len(first) - 1, -(-bands * rows // 16)), np.uint64)
     for band in range(bands):
         mixed = np.full(len(first) - 1, band + 1, np.uint64)
         for row in range(rows):
@@ -42,24 +42,8 @@ def signatures(values: np.ndarray, first: np.ndarray, bands: int, rows: int) ->
             scrambled = (scrambled ^ (scrambled >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
             least = np.minimum.reduceat(scrambled, first[:-1])
             mixed = mix(mixed * BASE + least)
-            word, place = divmod(band * rows + row, 16)
-            sketch[:, word] |= (mix(least.astype(np.uint64)) & np.uint64(15)) << np.uint64(4 * place)
         total[:, band] = mixed
-    return total, sketch
-
-
-def likely_similar(left: Column, right: Column, hashes: int, threshold: float) -> Column:
-    """Whether two sketches differ in no more least values than a pair at the threshold does, give or take three
-    standard deviations; one such pair in a thousand fails."""
-    chance = (1 - threshold) * 15 / 16
-    most = hashes * chance + 3 * math.sqrt(hashes * chance * (1 - chance))
-
-    def differing(place: int) -> Column:
-        bits = F.get(left, F.lit(place)).bitwiseXOR(F.get(right, F.lit(place)))
-        bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
-        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
-
-    return sum((differing(place) for place in range(1, -(-hashes // 16))), differing(0)) <= most
+    return total
 
 
 def parities(values: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -89,7 +73,7 @@ def _rows(table: np.ndarray) -> pa.ListArray:
 
 
 def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFrame:
-    """(doc_id, copy, bands, sketch) of every document with a word and an id; documents of the same words have the same `copy`."""
+    """(doc_id, copy, bands) of every document with a word and an id; documents of the same words have the same `copy`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             hashes, first_word, values, first = _sets(batch, n)
@@ -98,14 +82,14 @@ def _signatures(documents: DataFrame, n: int, bands: int, rows: int) -> DataFram
                 continue
             starts, ends = first_word[full], first_word[full + 1]
             keys = np.stack([SpanHashes(hashes).of(starts, ends), SpanHashes(mix(hashes)).of(starts, ends)], 1)
-            found, sketch = signatures(values, np.append(first[full], first[-1]), bands, rows)
+            found = signatures(values, np.append(first[full], first[-1]), bands, rows)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(full)), pa.array([key.tobytes() for key in keys], pa.binary()),
-                 _rows(found), _rows(sketch)],
-                ["doc_id", "copy", "bands", "sketch"])
+                 _rows(found)],
+                ["doc_id", "copy", "bands"])
 
     return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, copy binary, bands array<long>, sketch array<long>")
+        run, "doc_id long, copy binary, bands array<long>")
 
 
 def _full_sets(documents: DataFrame, n: int) -> DataFrame:
@@ -126,19 +110,61 @@ def _unpacked(grams: bytes) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many values each set on the left shares with each on the right."""
+    sets = [*left, *right]
+    owner = np.repeat(np.arange(len(sets)), [len(values) for values in sets])
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(left), len(right)))
+    for start in range(0, int(column[-1]) + 1, COMPARED_GRAMS):
+        low, high = np.searchsorted(column, [start, start + COMPARED_GRAMS])
+        held = np.zeros((len(sets), COMPARED_GRAMS), np.float32)
+        held[owner[low:high], column[low:high] - start] = 1
+        total += held[:len(left)] @ held[len(left):].T
+    return total
+
+
+def _count_links(groups: DataFrame, grams: DataFrame, copies: DataFrame, threshold: float) -> DataFrame:
+    """(id, linked): how many documents with other words in its group each text is similar to.
+
+    All pairs of a group are compared, block by block, so that a large group is spread over many tasks and its pairs
+    never become rows.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        block, low, high = (table[name].to_numpy() for name in ("block", "low", "high"))
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        linked = np.zeros(len(block), np.int64)
+        if len(left) and len(right):
+            sets, count = [_unpacked(value) for value in table["grams"].to_pylist()], table["copies"].to_numpy()
+            size = np.array([len(values) for values in sets])
+            common = _common([sets[row] for row in left], [sets[row] for row in right])
+            alike = (common > 0) & (common >= threshold * (size[left][:, None] + size[right] - common) - 1e-9) & (left[:, None] != right)
+            linked[left] = alike @ count[right]
+            if low[0] != high[0]:
+                linked[right] = count[left] @ alike
+        return pa.table({"id": table["id"], "linked": linked})
+
+    members = groups.join(grams.select("id", "grams"), "id").join(copies.select("id", "copies"), "id")
+    blocks = members.groupBy("group").agg(F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.octet_length("grams")) / BLOCK_BYTES)).alias("blocks"))
+    dealt = (members.join(blocks, "group").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("group", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "id", "grams", "copies"))
+    return dealt.groupBy("group", "low", "high").applyInArrow(run, "id long, linked long").groupBy("id").agg(F.sum("linked").alias("linked"))
+
+
 def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: float = 0.995, n: int = 5) -> DataFrame:
     """(doc_id, class_id, n_links) for every row: the smallest doc_id of its group, and how many documents it is linked to.
 
     Two documents are linked if the Jaccard similarity of their sets of word n-grams (lower case, letters and
     digits only) is at least `threshold`; groups are the connected components. Documents of exactly the same
-    words are compared once, as one, and each counts the others as links. Links that could not change a group are
-    not searched for: `n_links` counts the links found. A text without words is linked to nothing, and rows with
+    words are compared once, as one, and each counts the others as links. `n_links` counts all links within the group. A text without words is linked to nothing, and rows with
     the same doc_id count as one document. A row without a doc_id comes back with a null class and no links.
     """
     bands, rows = choose_bands(threshold, recall)
     marked = saved(_signatures(documents, n, bands, rows))
-    copies = saved(marked.groupBy("copy").agg(F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies"), F.first("bands").alias("bands"),
-                                              F.first("sketch").alias("sketch")))
+    copies = saved(marked.groupBy("copy").agg(F.min("doc_id").alias("id"), F.count_distinct("doc_id").alias("copies"), F.first("bands").alias("bands")))
     members = copies.select(F.explode("bands").alias("bucket"), "id", F.lit(0).alias("mark"))
 
     repeated = members.groupBy("bucket").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -163,15 +189,11 @@ def similar_documents(documents: DataFrame, threshold: float = 0.8, recall: floa
                 .select("a", "b", "left", "right").mapInArrow(run, "a long, b long"))
 
     def alike(left: Column, right: Column) -> Column:
-        return (likely_similar(left["sketch"], right["sketch"], bands * rows, threshold)
-                & possibly_similar(left["parity"], right["parity"], left["size"] + right["size"], threshold))
-
-    sketches = (copies.select("id", "sketch").join(grams.select("id", "parity", (F.octet_length("grams") / 5).alias("size")), "id")
-                .select("id", F.struct("sketch", "parity", "size").alias("sketch")))
-    links = saved(linked_in_buckets(members, verify, sketches=sketches, alike=alike).distinct())
-    groups = connected_components(links)
-    sizes = copies.select("id", "copies")
-    linked = both_ways(links).join(sizes.withColumnRenamed("id", "b"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("copies").alias("linked"))
+        return possibly_similar(left["parity"], right["parity"], left["size"] + right["size"], threshold)
+
+    sketches = grams.select("id", F.struct("parity", (F.octet_length("grams") / 5).alias("size")).alias("sketch"))
+    groups = saved(connected_components(linked_in_buckets(members, verify, sketches=sketches, alike=alike)))
+    linked = _count_links(groups, grams, copies, threshold)
     classes = (copies.select("copy", "id", "copies").join(groups, "id", "left").join(linked, "id", "left")
                .select("copy", F.coalesce("group", "id").alias("class_id"),
                        (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links")))

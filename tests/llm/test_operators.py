@@ -65,7 +65,9 @@ def test_similar_documents(spark, documents):
     assert len(ngram_join.similar_documents(documents).collect()) == len(ROWS)
 
 
-def test_groups_of_many_variants_match_brute_force(spark):
+@pytest.mark.parametrize("block_sets", [ngram_join.BLOCK_SETS, 7])
+def test_groups_of_many_variants_match_brute_force(spark, monkeypatch, block_sets):
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", block_sets)
     base, texts = prose(90).split(), {}
     for doc_id in range(150):
         words = list(base)
@@ -73,15 +75,18 @@ def test_groups_of_many_variants_match_brute_force(spark):
             words[place] = DRAW.choice(WORDS)
         texts[doc_id] = words
     grams = {doc_id: {tuple(words[at:at + 5]) for at in range(86)} for doc_id, words in texts.items()}
-    group = {doc_id: doc_id for doc_id in texts}
+    group, links = {doc_id: doc_id for doc_id in texts}, dict.fromkeys(texts, 0)
     for a in texts:
         for b in range(a):
             if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 low, high = sorted((group[a], group[b]))
                 group = {doc_id: low if old == high else old for doc_id, old in group.items()}
     assert 10 < len(set(group.values())) < 140
     rows = spark.createDataFrame([(doc_id, " ".join(words)) for doc_id, words in texts.items()], "doc_id long, text string")
-    assert {row.doc_id: row.class_id for row in ngram_join.similar_documents(rows).collect()} == group
+    found = ngram_join.similar_documents(rows).collect()
+    assert {row.doc_id: row.class_id for row in found} == group
+    assert {row.doc_id: row.n_links for row in found} == links
 
 
 def test_parities_differ_in_no_more_bins_than_sets_in_values():
