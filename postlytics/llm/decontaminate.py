@@ -71,8 +71,10 @@ class ItemIndex:
         sums: np.ndarray | None = None
         best: dict[object, tuple[float, int]] = {}
         for length in np.unique(self.lengths[size]).tolist():
+            # a text shorter than the item is one window
+            width = min(length, len(grams))
             # a window of which fewer shingles occur in any item cannot reach the threshold
-            starts = np.flatnonzero(hits[length:] - hits[:max(0, len(hits) - length)] >= self.threshold * length)
+            starts = np.flatnonzero(hits[width:] - hits[:len(hits) - width] >= self.threshold * length)
             if not len(starts):
                 continue
             if sums is None:
@@ -80,12 +82,12 @@ class ItemIndex:
             rows = np.flatnonzero(self.lengths[size] == length)
             items = self.fingerprints[size][rows]
             for start in starts.tolist():
-                window = np.packbits(sums[start + length] - sums[start] > 0)
+                window = np.packbits(sums[start + width] - sums[start] > 0)
                 apart = BIT_COUNT[items ^ window]
                 near = (apart.min(axis=1) <= 1) & (apart.sum(axis=1, dtype=np.int32) <= RADIUS)
                 for row in rows[near].tolist():
                     item_id, _, weights = self.items[size][row]
-                    likeness = self.similarity(self._weights(grams[start:start + length]), weights)
+                    likeness = self.similarity(self._weights(grams[start:start + width]), weights)
                     if likeness >= self.threshold and likeness > best.get(item_id, (0.0, 0))[0]:
                         best[item_id] = (likeness, start)
         return best
@@ -94,7 +96,7 @@ class ItemIndex:
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.8, n: int = 5) -> DataFrame:
     """(doc_id, item_id, similarity, first_word) for every document and benchmark item that it holds.
 
-    A document holds an item if a window of as many words has a weighted Jaccard similarity of at least `threshold`
+    A document holds an item if a window of as many words, or the whole of a shorter document, has a weighted Jaccard similarity of at least `threshold`
     on word n-grams (lower case, letters and digits only). Items of fewer than n words are one n-gram. Texts and
     items that are null or without words match nothing; ids may be null and are passed on. The documents are read
     once for each PASS_CHARS characters of benchmark text and are never shuffled.

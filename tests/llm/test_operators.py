@@ -149,6 +149,15 @@ def test_benchmark_items(spark, documents):
     assert sorted(map(tuple, found)) == [(4, 1, 1.0), (5, 1, 1.0), (12, 5, 1.0)]
 
 
+def test_benchmark_items_in_shorter_documents(spark):
+    item = prose(60).split()
+    texts = [item[:-1], item[1:], item[:30] + item[31:], item[:50], item[:40]]
+    documents = spark.createDataFrame([(row, " ".join(words)) for row, words in enumerate(texts)], "doc_id long, text string")
+    found = find_benchmark_items(documents, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert {row.doc_id: round(row.similarity, 6) for row in found} == {
+        0: round(55 / 56, 6), 1: round(55 / 56, 6), 2: round(51 / 60, 6), 3: round(46 / 56, 6)}
+
+
 def test_encoding_matches_the_library_and_decodes(spark, documents):
     ranks = bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken"))
     library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
