@@ -16,7 +16,7 @@ from postlytics.llm.text_arrays import mix, shingles, slices, utf8, words
 
 #: A fingerprint has this many blocks of 8 bits.
 BLOCKS = 16
-#: If every block differed in two bits or more, the distance would be larger than this.
+#: Bits in which the fingerprints of a window and an item may differ for their shingles to be compared.
 RADIUS = 2 * BLOCKS - 1
 BIT_COUNT = np.array([bin(value).count("1") for value in range(256)], np.uint8)
 #: Characters of benchmark text that one pass over the documents looks for at most.
@@ -30,11 +30,7 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """Fingerprints of benchmark items, found by the value of any one block give or take a bit.
-
-    Two fingerprints within RADIUS bits of each other have a block in which they differ in one bit at most, so a
-    lookup by all blocks misses no item within that distance.
-    """
+    """Fingerprints of benchmark items; a window's fingerprint is compared with those of all items of its length."""
 
     def __init__(self, items: pa.Table, n: int, threshold: float):
         self.n, self.threshold = n, threshold
@@ -84,7 +80,7 @@ class ItemIndex:
             for start in starts.tolist():
                 window = np.packbits(sums[start + width] - sums[start] > 0)
                 apart = BIT_COUNT[items ^ window]
-                near = (apart.min(axis=1) <= 1) & (apart.sum(axis=1, dtype=np.int32) <= RADIUS)
+                near = apart.sum(axis=1, dtype=np.int32) <= RADIUS
                 for row in rows[near].tolist():
                     item_id, _, weights = self.items[size][row]
                     likeness = self.similarity(self._weights(grams[start:start + width]), weights)
