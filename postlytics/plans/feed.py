@@ -112,8 +112,7 @@ def publish_posts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "f
 
 
 def scan_json_inferred(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Read JSON-lines files without a fixed schema: each line becomes a variant, which
-    keeps whatever nested fields it has. Columns: id, created_at, lang, text, screen_name,
+    """Read JSON-lines files into fixed columns; other fields are not kept. Columns: id, created_at, lang, text, screen_name,
     is_delete, corrupt; a line that is not one JSON object has only ``corrupt``, the whole
     line. Blank lines are skipped. With ``out_dir`` the table is also written there."""
     lines = spark.read.option("lineSep", "\n").text(path)
