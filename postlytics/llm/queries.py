@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm import bpe, fuzzy_lines, ngram_join, quality, repeats, token_file, toxicity
 from postlytics.llm.decontaminate import find_benchmark_items
+from postlytics.llm.periodic_runs import collapse_runs
 from postlytics.llm.samples import labelled_sample, score_documents
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
@@ -92,3 +93,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str, length: int = 100) -
     """How many bytes of every document repeat an earlier passage, and a digest of what remains."""
     return repeats.remove_repeats(read_table(spark, tables_dir, "documents"), length).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """Number of periodic word runs of every document, its longest run, and digests of all runs and of the collapsed text."""
+    found = collapse_runs(documents)
+    # the greatest length wins, then the smallest start, then the smallest period
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("back"),
+                                                                   (-run["period"]).alias("short"))))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.short")).alias("period"), F.floor(1000 * F.col("longest.length") / -F.col("longest.short")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
