@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import bpe, fuzzy_lines, ngram_join, quality, repeats, token_file, toxicity
+from postlytics.llm.credentials import find_credentials, learn_formats
 from postlytics.llm.decontaminate import find_benchmark_items
 from postlytics.llm.periodic_runs import collapse_runs
 from postlytics.llm.samples import labelled_sample, score_documents
@@ -106,3 +107,15 @@ def run_digests(documents: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.back")).alias("start"), F.col("longest.length").alias("length"),
         (-F.col("longest.short")).alias("period"), F.floor(1000 * F.col("longest.length") / -F.col("longest.short")).alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials: counts and a digest of those found by pattern, and all spans, learned formats included."""
+    documents = read_table(spark, tables_dir, "documents")
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    found = find_credentials(documents, learn_formats(documents)).withColumn("base", F.filter("spans", lambda span: ~span["learned"]))
+    counts = [F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
