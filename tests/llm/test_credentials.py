@@ -65,10 +65,21 @@ def test_no_documents(spark):
 
 
 def test_automaton_merges_states_and_ignores_order():
-    """The inferred automaton has the loop of the format, not a state per example."""
+    """A format that goes on for any length becomes a loop, not a state per example."""
     chance = random.Random(6)
-    examples = [made_up(chance, "ab", 10, "01") for _ in range(400)]
+    examples = []
+    for _ in range(1_000):
+        size = 1
+        while chance.random() >= 0.1:
+            size += 1
+        examples.append(made_up(chance, "ab", size, "01"))
     automaton = infer(examples)
     assert len(automaton.states) <= 6
     assert automaton == infer(reversed(examples))
     assert automaton.log_likelihood(made_up(chance, "ab", 10, "01")) > automaton.log_likelihood("0101010101ab") + 10
+
+
+def test_automaton_is_no_larger_than_the_format():
+    """Twelve characters in a row need 13 states at most; the examples' prefix tree has over a thousand."""
+    chance = random.Random(6)
+    assert len(infer([made_up(chance, "ab", 10, "01") for _ in range(400)]).states) <= 13
