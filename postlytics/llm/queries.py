@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlytics.llm import bpe, fuzzy_lines, ngram_join, quality, repeats, token_file, toxicity
-from postlytics.llm.credentials import find_credentials, learn_formats
+from postlytics.llm.credentials import PATTERNS, find_credentials, learn_formats
 from postlytics.llm.decontaminate import find_benchmark_items
 from postlytics.llm.periodic_runs import collapse_runs
 from postlytics.llm.samples import labelled_sample, score_documents
@@ -116,6 +116,9 @@ def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     found = find_credentials(documents, learn_formats(documents)).withColumn("base", F.filter("spans", lambda span: ~span["learned"]))
-    counts = [F.size(F.filter("base", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    counts = [count(kind) for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,12 +1,15 @@
 """Credentials found by pattern against a direct reading of the patterns, and formats learned from them. All credentials are made up."""
 
+import hashlib
 import random
+import re
 import string
 
 import pytest
 
 from postlytics.llm.credentials import find_credentials, learn_formats
 from postlytics.llm.format_automaton import infer
+from postlytics.llm.queries import credential_spans
 
 DOCUMENTS = "doc_id long, text string"
 LETTERS = string.ascii_letters + string.digits
@@ -83,3 +86,26 @@ def test_automaton_is_no_larger_than_the_format():
     """Twelve characters in a row need 13 states at most; the examples' prefix tree has over a thousand."""
     chance = random.Random(6)
     assert len(infer([made_up(chance, "ab", 10, "01") for _ in range(400)]).states) <= 13
+
+
+def matches(text):
+    """Kind, start and end of what the patterns ask for, each written out anew."""
+    assigned = r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?(?P<value>[A-Za-z0-9+/_.=-]+)"
+    for order, (kind, pattern, least) in enumerate([("assign", assigned, 12), ("access", "(?P<value>AKIA[A-Z0-9]+)", 18), ("hex", "(?P<value>[0-9a-f]+)", 16)]):
+        for match in re.finditer(pattern, text, re.ASCII):
+            if len(match["value"]) >= least:
+                yield match.start(), order, kind, match.end()
+
+
+def test_counts_and_digests_of_all_documents(spark, tables_root):
+    folder = f"{tables_root}/sf0.001"
+    found = credential_spans(spark, folder).collect()
+    texts = {row.doc_id: row.text or "" for row in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    assert len(found) == len(texts)
+    for row in found:
+        base = sorted(matches(texts[row.doc_id]))
+        kinds = [kind for _, _, kind, _ in base]
+        listed = [f"{kind}:{start}:{end}" for start, _, kind, end in base]
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(filter(None, row.spans.split(",")))
