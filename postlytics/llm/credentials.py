@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
 
@@ -82,10 +82,9 @@ def learn_formats(documents: DataFrame, examples: int = 1_000, least_examples: i
 
     values = documents.select("text").mapInArrow(run, "kind string, value string").distinct()
     sample: dict[str, list[str]] = {kind: [] for kind in (*PATTERNS, ORDINARY)}
-    parts = [values.where(F.col("kind") == kind).orderBy(F.xxhash64("value"), "value").limit(examples) for kind in sample]
-    for part in parts[1:]:
-        parts[0] = parts[0].unionByName(part)
-    for row in parts[0].collect():
+    # the limit on a row number lets every task pass on `examples` values of a kind at most
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    for row in values.withColumn("rank", rank).where(F.col("rank") <= examples).collect():
         sample[row.kind].append(row.value)
     kinds = {}
     for kind in PATTERNS:
