@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.operators.common import top_k_per_group
@@ -86,3 +86,42 @@ def archive_post_rows(tweets: DataFrame) -> DataFrame:
         F.col("user.screen_name").alias("screen_name"),
         F.col("in_reply_to_user_id").alias("reply_to"),
         F.col("retweeted_status.id").alias("repost_of"), "dt")
+
+
+def name_spells(posts: DataFrame) -> DataFrame:
+    """(user_id, spell, screen_name, valid_from, valid_to, posts) of posts (id, ts, user_id, screen_name).
+
+    A spell is a longest run of an account's posts, by time and then id, under one exact name.
+    Runs are first found within each account's hours, so that a very active account is spread
+    over many tasks; only its hourly runs then meet, where those that go on are joined.
+    """
+    known = posts.where("user_id IS NOT NULL AND screen_name IS NOT NULL AND ts IS NOT NULL")
+    hour = F.floor(F.unix_micros("ts") / 3_600_000_000)
+
+    def numbered_runs(rows: DataFrame, keys: list[str], col: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("ts", "id")
+        starts = F.lag("screen_name").over(order).eqNullSafe(F.col("screen_name"))
+        return rows.withColumn("_starts", (~starts).cast("long")).withColumn(col, F.sum("_starts").over(order))
+
+    hourly = numbered_runs(known.select("id", "ts", "user_id", "screen_name", hour.alias("_hour")), ["user_id", "_hour"], "_run")
+    first = F.min(F.struct("ts", "id")).alias("_first")
+    runs = (hourly.groupBy("user_id", "_hour", "_run", "screen_name").agg(first, F.count(F.lit(1)).alias("posts"))
+            .select("user_id", "screen_name", "posts", "_first.ts", "_first.id"))
+    spells = (numbered_runs(runs, ["user_id"], "spell").groupBy("user_id", "spell", "screen_name")
+              .agg(F.min("ts").alias("valid_from"), F.sum("posts").alias("posts")))
+    following = F.lead("valid_from").over(Window.partitionBy("user_id").orderBy("spell"))
+    return spells.select("user_id", F.col("spell").cast("int"), "screen_name", "valid_from", following.alias("valid_to"), "posts")
+
+
+def repost_reach(posts: DataFrame) -> DataFrame:
+    """(post_id, author_id, text, reposts, accounts, first_repost, last_repost) of every reposted post.
+
+    ``posts`` has one row per id with user_id, text, repost_of and ``local``, its local time or null. Accounts are
+    counted exactly, by way of distinct (post, account) pairs, so one viral post is counted in many tasks.
+    """
+    reach = posts.where("repost_of IS NOT NULL").groupBy(F.col("repost_of").alias("post_id")).agg(
+        F.count(F.lit(1)).alias("reposts"), F.count_distinct("user_id").alias("accounts"),
+        F.min("local").alias("first_repost"), F.max("local").alias("last_repost"))
+    authors = posts.select(F.col("id").alias("post_id"), F.col("user_id").alias("author_id"), "text")
+    return reach.join(authors, "post_id", "left").select(
+        "post_id", "author_id", "text", "reposts", "accounts", "first_repost", "last_repost")

@@ -147,6 +147,28 @@ def summary_all_tags(timed_posts: DataFrame) -> DataFrame:
     return summarize(per_tag, "tag")
 
 
+#: Parts that the pairs of one tag are spread over when they meet its total.
+PAIR_PARTS = 32
+
+
+def tag_pairs(posts: DataFrame) -> DataFrame:
+    """(tag_a, tag_b, posts, posts_a, posts_b): how many posts carry both tags, and each of them at all.
+
+    A post counts once for each pair of its different tags. The pairs of a tag that
+    most posts carry are spread over several tasks, each with a copy of the tag's total.
+    """
+    tags = posts.select(F.array_sort(carried_tags(extract_hashtags(F.col("text")))).alias("tags"))
+    totals = tags.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("total"))
+    parts = totals.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))))
+    with_later = F.transform("tags", lambda tag, i: F.struct(tag.alias("tag_a"), F.slice("tags", i + 2, F.size("tags")).alias("later")))
+    pairs = (tags.where(F.size("tags") > 1).select(F.inline(with_later)).select("tag_a", F.explode("later").alias("tag_b"))
+             .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts")))
+    for tag, other, total in (("tag_a", "tag_b", "posts_a"), ("tag_b", "tag_a", "posts_b")):
+        found = parts.select(F.col("tag").alias(tag), "part", F.col("total").alias(total))
+        pairs = pairs.withColumn("part", F.pmod(F.hash(other), F.lit(PAIR_PARTS))).join(found, [tag, "part"]).drop("part")
+    return pairs.select("tag_a", "tag_b", "posts", "posts_a", "posts_b")
+
+
 def trending(timed_posts: DataFrame, every_minutes: int = 15, k: int = 35) -> DataFrame:
     """Top ``k`` exact tags per local period by posts carrying them; ties by tag."""
     per_post = timed_posts.select(

@@ -10,7 +10,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.text import trim_space
+from postlytics.functions.text import tokens_of, trim_space
 from postlytics.operators.sentiment import WordSets, hits_of, score_of, three_way_class
 
 LABELS = ("positive", "negative", "neutral")
@@ -52,6 +52,23 @@ def lexicon_agreement(consensus: DataFrame, english: DataFrame, words: WordSets)
             .groupBy("rating", "predicted").agg(F.count(F.lit(1)).alias("n")))
 
 
+def unlisted_words(consensus: DataFrame, english: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """(word, positive, negative, lean): words outside of lexicon (word) in posts rated positive or negative.
+
+    ``positive`` and ``negative`` are the posts of each rating that hold the word, and ``lean`` the
+    difference between their shares of all posts of that rating: above zero for words of positive posts.
+    """
+    rated = consensus.where(F.col("rating").isin("positive", "negative")).select("post_id", "rating")
+    posts = distinct_english_posts(english.join(rated.select("post_id"), "post_id", "left_semi")).join(rated, "post_id")
+    positive, negative = (F.count_if(F.col("rating") == rating) for rating in ("positive", "negative"))
+    counts = (posts.select("rating", F.explode(F.array_distinct(tokens_of(F.col("text")))).alias("word"))
+              .groupBy("word").agg(positive.alias("positive"), negative.alias("negative")).join(lexicon.select("word"), "word", "left_anti"))
+    # one row on the right side
+    totals = posts.agg(positive.alias("all_positive"), negative.alias("all_negative"))
+    share = [F.coalesce(F.try_divide(F.col(rating), F.col(f"all_{rating}")), F.lit(0.0)) for rating in ("positive", "negative")]
+    return counts.join(F.broadcast(totals)).select("word", "positive", "negative", (share[0] - share[1]).alias("lean"))
+
+
 class ClassifierResult(NamedTuple):
     predictions: DataFrame   # post_id, predicted, held_out
     report: DataFrame        # held_out_posts, model_accuracy, lexicon_accuracy

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from postlytics import DEFAULT_TZ
 from postlytics.operators import authors as A
 from postlytics.operators import posts as P
+from postlytics.operators.influence import influence, repost_links
 from postlytics.operators.sentiment import score_posts
 from postlytics.plans.posts import timed_english
 from postlytics.plans.sentiment import word_sets
@@ -61,6 +62,27 @@ def dedupe_archive_posts(spark: SparkSession, tables_dir: str, table_root: str |
     return merge_posts(spark, read_table(spark, tables_dir, "tweets"), root)
 
 
+def _posts_once(spark: SparkSession, tables_dir: str, tz: str) -> DataFrame:
+    """One row per post id, the one that the post table keeps, with ``ts`` and ``local``, null where the time doesn't parse."""
+    posts = keyed.keep_first_by("dt", ["id"])(A.archive_post_rows(read_table(spark, tables_dir, "tweets")))
+    return P.with_times(posts, tz)
+
+
+def screen_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which screen name each account used when."""
+    return A.name_spells(_posts_once(spark, tables_dir, DEFAULT_TZ))
+
+
+def repost_reach(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Reposts, reposting accounts and time span of every reposted post."""
+    return A.repost_reach(_posts_once(spark, tables_dir, tz))
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account that reposts or is reposted, ranked by whose posts are passed on by influential accounts."""
+    return influence(repost_links(read_table(spark, tables_dir, "tweets")))
+
+
 # Reference SQL (DuckDB) restating each job above.
 FOLLOWED_ACTIVITY_SQL = """WITH p AS (SELECT DISTINCT id, "user".id AS u, in_reply_to_user_id AS r,
   retweeted_status."user".id AS s FROM tweets WHERE id IS NOT NULL)
@@ -87,3 +109,15 @@ DEDUPED_POSTS_SQL = """SELECT DISTINCT ON (id) id, created_at, lang, text, "user
 FROM tweets WHERE id IS NOT NULL
 ORDER BY id, dt NULLS FIRST, created_at NULLS FIRST, lang NULLS FIRST, text NULLS FIRST, user_id NULLS FIRST,
   screen_name NULLS FIRST, reply_to NULLS FIRST, repost_of NULLS FIRST"""
+SCREEN_NAMES_SQL = f"""WITH p AS (SELECT id, user_id, screen_name, {FEED_TS.format(c='created_at')} AS ts FROM ({DEDUPED_POSTS_SQL})),
+k AS (SELECT * FROM p WHERE user_id IS NOT NULL AND screen_name IS NOT NULL AND ts IS NOT NULL),
+f AS (SELECT *, lag(screen_name) OVER (PARTITION BY user_id ORDER BY ts, id) IS DISTINCT FROM screen_name AS starts FROM k),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY user_id ORDER BY ts, id ROWS UNBOUNDED PRECEDING) AS spell FROM f),
+s AS (SELECT user_id, CAST(spell AS INTEGER) AS spell, any_value(screen_name) AS screen_name, min(ts) AS valid_from, count(*) AS posts
+      FROM n GROUP BY user_id, spell)
+SELECT user_id, spell, screen_name, valid_from, lead(valid_from) OVER (PARTITION BY user_id ORDER BY spell) AS valid_to, posts FROM s"""
+REPOST_REACH_SQL = f"""WITH p AS (SELECT *, {FEED_TS.format(c='created_at')} + INTERVAL 5 HOUR AS local FROM ({DEDUPED_POSTS_SQL})),
+r AS (SELECT repost_of, count(*) AS reposts, count(DISTINCT user_id) AS accounts, min(local) AS first_repost, max(local) AS last_repost
+      FROM p WHERE repost_of IS NOT NULL GROUP BY 1)
+SELECT r.repost_of AS post_id, p.user_id AS author_id, p.text, reposts, accounts, first_repost, last_repost
+FROM r LEFT JOIN p ON p.id = r.repost_of"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from postlytics import DEFAULT_TZ
 from postlytics.operators.common import where_once
-from postlytics.sources.feed import posts_of, quarantine_reason, with_involvement, with_parsed
+from postlytics.sources.feed import posts_of, quarantine_reason, with_involvement, with_object, with_parsed
+from postlytics.sources.inferred import field_or_null, inferred_type
 from postlytics.sources.tables import read_table
 from postlytics.sources.workspace import run_dir
 from postlytics.streaming.jobs import author_post_rows
@@ -111,18 +112,27 @@ def publish_posts_to_topic(spark: SparkSession, tables_dir: str, topic: str = "f
     return read_topic_messages(spark, topic, target)
 
 
-def scan_json_inferred(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Read JSON-lines files into fixed columns; other fields are not kept. Columns: id, created_at, lang, text, screen_name,
-    is_delete, corrupt; a line that is not one JSON object has only ``corrupt``, the whole
-    line. Blank lines are skipped. With ``out_dir`` the table is also written there."""
+def scan_json_inferred(spark: SparkSession, path: str, record_type: str | None = None) -> DataFrame:
+    """Read JSON-lines files into (record, is_delete, corrupt), blank lines skipped.
+
+    ``record`` is a struct of every field that any object in the files has, nested ones
+    included, with a type that holds all its values. A line that is not one JSON object has a
+    null record and stands whole in ``corrupt``. Finding the type takes a pass of its own over
+    the files; give ``record_type`` (a struct type as SQL text) where it is known.
+    """
     lines = spark.read.option("lineSep", "\n").text(path)
-    parsed = with_parsed(lines, "value").where("kind != 'empty'")
-    table = parsed.select(
-        "j.id", "j.created_at", "j.lang", "j.text", "j.user.screen_name", (F.col("kind") == "delete").alias("is_delete"),
-        F.when(F.col("kind") == "malformed", F.col("value")).alias("corrupt"))
-    if out_dir:
-        table.write.mode("append").parquet(out_dir)
-    return table
+    parsed = with_object(lines, "value").where("kind != 'empty'")
+    record_type = record_type or inferred_type(parsed, "object")
+    return parsed.select(F.try_variant_get("object", "$", record_type).alias("record"),
+                         (F.col("kind") == "delete").alias("is_delete"),
+                         F.when(F.col("kind") == "malformed", F.col("value")).alias("corrupt"))
+
+
+def scan_posts(records: DataFrame) -> DataFrame:
+    """The main post fields of scanned records; one that no record has is null throughout."""
+    fields = {"id": "bigint", "created_at": "string", "lang": "string", "text": "string", "user.screen_name": "string"}
+    return records.select(*(field_or_null(records, f"record.{path}", kind).alias(path.split(".")[-1])
+                            for path, kind in fields.items()), "is_delete", "corrupt")
 
 
 # Reference SQL (DuckDB) restating the batch jobs above.

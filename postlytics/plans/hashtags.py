@@ -106,6 +106,11 @@ def hashtag_summary_all_tags(spark: SparkSession, tables_dir: str, tz: str = DEF
         "tag", "total", "originals", "reposts", "directed", "pct_original", "pct_repost")
 
 
+def hashtag_pairs(spark: SparkSession, tables_dir: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Which hashtags posts carry together, and how often each occurs at all."""
+    return H.tag_pairs(timed_english(spark, tables_dir, tz))
+
+
 def trending_hashtags(spark: SparkSession, tables_dir: str, every_minutes: int = 15, k: int = 35,
                       tz: str = DEFAULT_TZ) -> DataFrame:
     """Top ``k`` hashtags per ``every_minutes`` local period."""
@@ -204,3 +209,7 @@ m AS (SELECT t.line_no, count(*) AS n FROM p, trend_terms t WHERE CASE
     THEN len(list_filter(p.tags, lambda x: regexp_matches(x, '\Q' || t.term || '\E([^\p{{L}}\p{{N}}_]|$)'))) > 0
     ELSE contains(lower(p.text), lower(t.term)) END GROUP BY t.line_no)
 SELECT t.line_no, t.term, coalesce(m.n, 0) AS posts FROM trend_terms t LEFT JOIN m USING (line_no)"""
+TAG_PAIRS_SQL = f"""WITH p AS (SELECT row_number() OVER () AS post, {CARRIED.format(tags='tags')} AS tags FROM ({_TAGGED})),
+t AS (SELECT post, unnest(tags) AS tag FROM p), n AS (SELECT tag, count(*) AS total FROM t GROUP BY tag)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts, any_value(na.total) AS posts_a, any_value(nb.total) AS posts_b
+FROM t a JOIN t b ON a.post = b.post AND a.tag < b.tag JOIN n na ON na.tag = a.tag JOIN n nb ON nb.tag = b.tag GROUP BY 1, 2"""

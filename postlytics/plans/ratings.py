@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from postlytics.operators import ratings as R
 from postlytics.operators.posts import filter_language
-from postlytics.plans.sql_fragments import scored_cte
+from postlytics.plans.sql_fragments import CLEAN, LEXICON_CTE, TOKENS, scored_cte
 from postlytics.operators.sentiment import WordSets
-from postlytics.plans.sentiment import load_lexicon_normalized, word_sets
+from postlytics.plans.sentiment import load_lexicon, load_lexicon_normalized, word_sets
 from postlytics.sources.tables import read_table
 
 
@@ -30,6 +30,11 @@ def lexicon_agreement_with_ratings(spark: SparkSession, tables_dir: str) -> Data
                                english_posts_with_day(spark, tables_dir), word_sets(spark, tables_dir))
 
 
+def lexicon_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words missing from the word lists, with how far they lean to positively or negatively rated posts."""
+    return R.unlisted_words(rating_consensus(spark, tables_dir), english_posts_with_day(spark, tables_dir), load_lexicon(spark, tables_dir))
+
+
 def sentiment_classifier(spark: SparkSession, tables_dir: str) -> R.ClassifierResult:
     """Train on rated posts (minus a held-out share) and label every English post."""
     normalized = WordSets.from_lexicon(load_lexicon_normalized(spark, tables_dir))
@@ -59,3 +64,10 @@ c AS ({RATING_CONSENSUS_SQL})
 SELECT c.rating, CASE WHEN s.score > 0 THEN 'positive' WHEN s.score < 0 THEN 'negative' ELSE 'neutral' END AS predicted,
   count(*) AS n
 FROM c JOIN scored s ON s.id = c.post_id WHERE c.rating IS NOT NULL GROUP BY 1, 2"""
+LEXICON_CANDIDATES_SQL = f"""WITH {LEXICON_CTE}, c AS ({RATING_CONSENSUS_SQL}),
+p AS (SELECT c.rating, d.text FROM c JOIN ({_DISTINCT_ENGLISH}) d ON d.id = c.post_id WHERE c.rating IN ('positive', 'negative')),
+n AS (SELECT count(*) FILTER (WHERE rating = 'positive') AS np, count(*) FILTER (WHERE rating = 'negative') AS nn FROM p),
+w AS (SELECT rating, unnest(list_distinct({TOKENS.format(c=CLEAN.format(t='text'))})) AS word FROM p),
+k AS (SELECT word, count(*) FILTER (WHERE rating = 'positive') AS positive, count(*) FILTER (WHERE rating = 'negative') AS negative
+      FROM w WHERE word NOT IN (SELECT word FROM lex) GROUP BY word)
+SELECT word, positive, negative, coalesce(positive / nullif(np, 0), 0) - coalesce(negative / nullif(nn, 0), 0) AS lean FROM k, n"""

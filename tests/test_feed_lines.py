@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.times import floor_local, zone_abbreviation
 from postlytics.operators.series import merge_minute_counts
+from postlytics.plans.feed import scan_json_inferred, scan_posts
 from postlytics.plans.sentiment import score_recent_window
 from postlytics.sources.feed import with_parsed
 from postlytics.sources.workspace import run_dir
@@ -21,7 +22,7 @@ LINES = {
     '{"id": 4},{"id": 5}': "malformed",
     "{'id': 6}": "malformed",
     '{"id": NaN}': "malformed",
-    '{"id": 7, "id": 8}': "malformed",
+    ' {"id": 7, "id": 8}': "post",
     "[1]": "malformed",
     "3": "malformed",
     '{"id": 9, "delete": false}': "post",
@@ -38,6 +39,7 @@ def test_line_kinds(spark):
     assert {row[0]: row[1] for row in rows} == LINES
     odd = next(row for row in rows if '"id": 2' in row[0])
     assert (odd[2], odd[3]) == (2, 7)
+    assert [row[2] for row in rows if '"id": 8}' in row[0]] == [8]
 
 
 @pytest.mark.parametrize("minutes, expected", [(15, "05:45"), (45, "05:15"), (120, "04:00")])
@@ -63,3 +65,35 @@ def test_scoring_run_appends_rows_that_merge(spark, tables_root):
     added = score_recent_window(spark, tables, counts, now="2024-04-01 05:00:00", minutes=60)
     assert added.count() > 0 and dict(added.dtypes)["dt"] == "timestamp_ntz"
     assert merge_minute_counts(spark.read.parquet(counts)).count() >= before
+
+
+def written(spark, *files):
+    """One folder with a text file per list of lines."""
+    folder = run_dir(spark, "lines")
+    for lines in files:
+        spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.mode("append").text(folder)
+    return folder
+
+
+def test_schemas_of_several_files_merge(spark):
+    """Made-up lines: fields found in one file only, nested ones, mixed types, nulls, an odd name and broken lines."""
+    folder = written(
+        spark,
+        ['{"id": 1, "user": {"screen_name": "a", "badges": [{"level": 3}]}, "mixed": 1, "none": null, "text": "x"}', '{"id": 2,', ""],
+        ['{"id": 2, "user": {"verified": true}, "mixed": {"b": 1}, "VOID": 2, "an `OBJECT<` name": {}, "text": 5}', '{"delete": {"id": 7}}'])
+    records = scan_json_inferred(spark, folder)
+    kinds = {field.name: field.dataType.simpleString() for field in records.schema["record"].dataType.fields}
+    assert kinds == {"id": "bigint", "user": "struct<badges:array<struct<level:bigint>>,screen_name:string,verified:boolean>", "mixed": "variant",
+                     "none": "variant", "text": "variant", "VOID": "bigint", "an `OBJECT<` name": "variant", "delete": "struct<id:bigint>"}
+    rows = scan_posts(records).collect()
+    assert {(row.id, row.text, row.screen_name, row.is_delete, row.corrupt) for row in rows} == {
+        (1, "x", "a", False, None), (2, "5", None, False, None), (None, None, None, True, None), (None, None, None, False, '{"id": 2,')}
+    out = run_dir(spark, "records")
+    records.write.parquet(out)
+    assert spark.read.parquet(out).where("record.user.verified").count() == 1
+
+
+@pytest.mark.parametrize("lines", [[], ["", "{"], ["{}"]])
+def test_lines_without_any_field(spark, lines):
+    records = scan_posts(scan_json_inferred(spark, written(spark, lines)))
+    assert [tuple(row) for row in records.collect()] == [(None,) * 5 + (False, None if line == "{}" else line) for line in lines if line]
