@@ -105,7 +105,7 @@ RANGE_COUNTS_SQL = (f"SELECT * FROM ({MERGED_COUNTS_SQL}) WHERE dt BETWEEN "
                     f"TIMESTAMP '2024-03-25 00:00:00' AND TIMESTAMP '2024-03-26 23:00:00'")
 
 
-def _smoothed_sql(source: str) -> str:
+def smoothed_sql(source: str) -> str:
     return f"""SELECT dt, sentiment, counter, coalesce(
     last_value(f IGNORE NULLS) OVER (PARTITION BY sentiment ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
     first_value(f IGNORE NULLS) OVER (PARTITION BY sentiment ORDER BY dt ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) AS smooth
@@ -113,16 +113,16 @@ FROM (SELECT *, CASE WHEN count(*) OVER w = 10 THEN avg(counter) OVER w END AS f
       WINDOW w AS (PARTITION BY sentiment ORDER BY dt ROWS BETWEEN 4 PRECEDING AND 5 FOLLOWING))"""
 
 
-def _numbered_sql(source: str) -> str:
+def numbered_sql(source: str) -> str:
     return (f"SELECT row_number() OVER (ORDER BY dt, sentiment DESC) AS position, dt, sentiment, counter, smooth "
             f"FROM ({source})")
 
 
-SMOOTHED_COUNTS_SQL = _smoothed_sql(MERGED_COUNTS_SQL)
-COMBINED_SERIES_SQL = _numbered_sql(SMOOTHED_COUNTS_SQL)
-LAST_HOURS_SERIES_SQL = _numbered_sql(_smoothed_sql(
+SMOOTHED_COUNTS_SQL = smoothed_sql(MERGED_COUNTS_SQL)
+COMBINED_SERIES_SQL = numbered_sql(SMOOTHED_COUNTS_SQL)
+LAST_HOURS_SERIES_SQL = numbered_sql(smoothed_sql(
     f"SELECT * FROM ({MERGED_COUNTS_SQL}) WHERE dt BETWEEN TIMESTAMP '{DEFAULT_NOW}' - INTERVAL 780 MINUTE "
     f"AND TIMESTAMP '{DEFAULT_NOW}'"))
-DATE_RANGE_SERIES_SQL = _numbered_sql(
-    f"SELECT * FROM ({_smoothed_sql(f'SELECT * FROM ({MERGED_COUNTS_SQL}) WHERE dt <= TIMESTAMP {chr(39)}{DEFAULT_NOW}{chr(39)}')}) "
+DATE_RANGE_SERIES_SQL = numbered_sql(
+    f"SELECT * FROM ({smoothed_sql(f'SELECT * FROM ({MERGED_COUNTS_SQL}) WHERE dt <= TIMESTAMP {chr(39)}{DEFAULT_NOW}{chr(39)}')}) "
     f"WHERE dt BETWEEN TIMESTAMP '2024-03-25 00:00:00' AND TIMESTAMP '2024-03-26 23:00:00'")
