@@ -94,6 +94,9 @@ def sampled_segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tupl
     return text[first], starts, sizes, spans.of(chosen, chosen + gram), spans.of(starts, starts + sizes + length - 1)
 
 
+#: Places take the lower bits of a start, a hash of the whole text those above, so that texts which share a doc_id stay apart.
+PLACE_BITS = 31
+PLACE = (1 << PLACE_BITS) - 1
 KINDS = {"gram": "<u8", "body": "<u8", "doc_id": "<i8", "start": "<i8", "windows": "<i4"}
 PACKED = "bucket int, " + ", ".join(f"{name} binary" for name in KINDS)
 SPANS = "doc_id long, start long, windows int, kind int, gram long"
@@ -113,6 +116,12 @@ def _by_bucket(bucket: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarr
         yield number, order[edges[number]:edges[number + 1]]
 
 
+def _by_text(spans: DataFrame, *columns: str) -> DataFrame:
+    """(doc_id, tag, spans): the spans of each text, with their places in it."""
+    start, tag = F.col("start").bitwiseAND(F.lit(PLACE)).alias("start"), F.col("start").bitwiseAND(F.lit(~PLACE)).alias("tag")
+    return spans.groupBy("doc_id", tag).agg(F.collect_list(F.struct(start, *columns)).alias("spans"))
+
+
 def _first_buckets(documents: DataFrame, length: int, buckets: int) -> DataFrame:
     """Segments dealt out by q-gram. Copies within a slice of documents are settled here, so a passage that fills the
     corpus sends one row for each slice; they travel in buckets of their own, with q-gram 0."""
@@ -122,7 +131,7 @@ def _first_buckets(documents: DataFrame, length: int, buckets: int) -> DataFrame
             text, starts, windows, grams, bodies = sampled_segments(data, offsets, length)
             if not len(text):
                 continue
-            doc_ids, starts = batch.column("doc_id").to_numpy(zero_copy_only=False)[text], starts - offsets[text]
+            doc_ids, starts = batch.column("doc_id").to_numpy(zero_copy_only=False)[text], starts - offsets[text] + batch.column("tag").to_numpy()[text]
             order = np.lexsort((starts, doc_ids, bodies, grams))
             grams, bodies, doc_ids, starts, windows = (x[order] for x in (grams | np.uint64(1), bodies, doc_ids, starts, windows))
             new = _runs((grams, bodies))
@@ -191,12 +200,13 @@ def _open_texts(documents: DataFrame, spans: DataFrame, length: int, buckets: in
             starts, windows, grams, kinds = (flat.field(name).to_numpy(zero_copy_only=False) for name in ("start", "windows", "gram", "kind"))
             fits = starts + windows + length - 1 <= np.diff(offsets)[owner]
             doc_ids, places = batch.column("doc_id").to_numpy(zero_copy_only=False)[owner], starts + offsets[owner]
+            tags = batch.column("tag").to_numpy()[owner]
             whole = np.flatnonzero((kinds == OPEN) & fits)
             texts = [data[place:place + size + length - 1].tobytes() for place, size in zip(places[whole], windows[whole])]
             crowded = np.flatnonzero((kinds == CROWDED) & fits)
             row = np.repeat(crowded, windows[crowded])
             step = np.arange(len(row)) - np.repeat(np.cumsum(windows[crowded]) - windows[crowded], windows[crowded])
-            single, ids, begin = places[row] + step, doc_ids[row], starts[row] + step
+            single, ids, begin = places[row] + step, doc_ids[row], starts[row] + tags[row] + step
             hashes = SpanHashes(data).of(single, single + length)
             order = np.lexsort((begin, ids, hashes))
             single, ids, begin, hashes = single[order], ids[order], begin[order], hashes[order]
@@ -205,7 +215,7 @@ def _open_texts(documents: DataFrame, spans: DataFrame, length: int, buckets: in
             use = new | known
             texts += [b"" if copy else data[place:place + length].tobytes() for place, copy in zip(single[use], known[use])]
             bucket = np.concatenate([grams[whole].astype(np.uint64), hashes[use]]) // np.uint64(256) % np.uint64(buckets)
-            columns = (np.concatenate([doc_ids[whole], ids[use]]), np.concatenate([starts[whole], begin[use]]),
+            columns = (np.concatenate([doc_ids[whole], ids[use]]), np.concatenate([starts[whole] + tags[whole], begin[use]]),
                        np.concatenate([windows[whole], np.ones(use.sum(), np.int32)]), np.array([len(text) for text in texts]))
             rows: dict[str, list] = {name: [] for name in ["bucket", *TEXT_KINDS, "bytes"]}
             for number, own in _by_bucket(bucket, buckets):
@@ -215,8 +225,8 @@ def _open_texts(documents: DataFrame, spans: DataFrame, length: int, buckets: in
                 rows["bytes"].append(b"".join([texts[place] for place in own.tolist()]))
             yield _arrow(TEXTS, rows)
 
-    listed = spans.where(f"kind != {COPY}").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "gram", "kind")).alias("spans"))
-    return documents.join(listed, "doc_id").select("doc_id", "text", "spans").mapInArrow(run, TEXTS)
+    listed = _by_text(spans.where(f"kind != {COPY}"), "windows", "gram", "kind")
+    return documents.join(listed, ["doc_id", "tag"]).select("doc_id", "tag", "text", "spans").mapInArrow(run, TEXTS)
 
 
 def _sorted_copies(texts: DataFrame, length: int) -> DataFrame:
@@ -259,18 +269,18 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
 
     A byte is removed if a string of `length` bytes around it also starts earlier: in a document with a smaller
     doc_id, or earlier in the same one. Overlaps count, and strings are judged on the input. Nothing is removed from
-    a row without a doc_id, nor because of it. Rows that share a doc_id count as one document at the same place, so
-    repeated rows do not remove each other.
+    a row without a doc_id, nor because of it. Repeated rows count as one document, so they do not remove each other.
+    Different texts that share a doc_id are documents of their own, in the order of a hash of their text.
     """
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    tag = F.shiftleft(F.xxhash64("text").bitwiseAND(F.lit((1 << 32) - 1)), PLACE_BITS)
+    texts = documents.select(F.col("doc_id").cast("long"), tag.alias("tag"), "text")
     named, path = texts.where("doc_id is not null"), run_dir(spark, "repeats")
     _settle(_first_buckets(named, length, buckets).repartitionById(buckets, "bucket")).write.parquet(f"{path}/spans")
     spans = spark.read.schema(SPANS).parquet(f"{path}/spans")
     compared = _sorted_copies(_open_texts(named, spans, length, buckets).repartitionById(buckets, "bucket"), length)
-    removed = (spans.where(f"kind = {COPY}").select("doc_id", "start", "windows").unionByName(compared)
-               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("spans")))
+    removed = _by_text(spans.where(f"kind = {COPY}").select("doc_id", "start", "windows").unionByName(compared), "windows")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -291,5 +301,5 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             yield _arrow("doc_id long, kept binary, n_bytes long, n_removed long, n_spans long",
                          {"doc_id": batch.column("doc_id"), **rows})
 
-    return (texts.join(removed, "doc_id", "left").select("doc_id", "text", "spans")
+    return (texts.join(removed, ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
             .mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"))
