@@ -46,7 +46,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     earlier under the same canonical URL; of several at that instant, to the largest record_id. The outcome is
     `resolved` if the entity tags agree or, where one of them has none, the modification dates; `changed` if they
     differ; `unverified` if there is nothing to compare; and `missing` if there is no earlier response, or the url
-    or time is null. Only resolved revisits get merged headers and the stored body.
+    or time is null. Only resolved revisits get merged headers and the stored body. Rows with the same record_id are copies of
+    one record: a revisit that is stored twice gives two equal rows, however often its response is stored. If such copies
+    differ, the smallest result is taken. Other columns are not read.
 
     Records are dealt out by ranges of URL and time, and the last response of each range is handed on to the next, so
     a page that fills the archive is spread over many tasks. Bodies take no part until the pairs are known.
@@ -76,8 +78,12 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     outcome = (F.when(F.col("stored").isNull(), "missing").when(same, "resolved").when(~same, "changed").otherwise("unverified"))
     judged = found.select("record_id", F.col("stored.record_id").alias("refers_to"), outcome.alias("outcome"),
                           F.when(outcome == "resolved", merged_headers(F.col("stored.headers"), F.col("headers"))).alias("headers"))
+    # a record that is stored several times is one record
+    judged = judged.groupBy("record_id").agg(F.min(F.struct("refers_to", "outcome", "headers")).alias("one")).select("record_id", "one.*")
     revisits = records.where("record_type = 'revisit'").select("record_id")
-    bodies = records.where(full).select(F.col("record_id").alias("body_of"), "body")
+    wanted = judged.where("outcome = 'resolved'").select(F.col("refers_to").alias("body_of"))
+    bodies = (records.where(full).select(F.col("record_id").alias("body_of"), "body").join(wanted, "body_of", "left_semi")
+              .groupBy("body_of").agg(F.min("body").alias("body")))
     return (revisits.join(judged, "record_id", "left")
             .join(bodies, (F.col("refers_to") == F.col("body_of")) & (F.col("outcome") == "resolved"), "left")
             .select("record_id", "refers_to", F.coalesce("outcome", F.lit("missing")).alias("outcome"), "headers", "body"))
