@@ -29,8 +29,31 @@ def _signs(hashes: np.ndarray) -> np.ndarray:
     return np.unpackbits(wide.view(np.uint8), axis=1).astype(np.int32) * 2 - 1
 
 
+class BlockTables:
+    """Finds all fingerprints within RADIUS bits of another one.
+
+    Two fingerprints that differ in fewer than 2 * BLOCKS bits differ in at most one bit of some block. So each block has a
+    table from its value to the rows with that value or one a single bit away, kept as bits, and
+    only rows that one of the tables names are compared in full.
+    """
+
+    def __init__(self, fingerprints: np.ndarray):
+        self.fingerprints = fingerprints
+        near = np.flatnonzero(BIT_COUNT <= 1).astype(np.uint8)  # a block that is equal, or differs in one bit
+        self.tables = np.zeros((BLOCKS, 256, (len(fingerprints) + 7) // 8), np.uint8)
+        row = np.arange(len(fingerprints))
+        for change in near:
+            for block in range(BLOCKS):
+                np.bitwise_or.at(self.tables[block], (fingerprints[:, block] ^ change, row >> 3), (1 << (row & 7)).astype(np.uint8))
+
+    def within_radius(self, fingerprint: np.ndarray) -> np.ndarray:
+        named = np.bitwise_or.reduce(self.tables[np.arange(BLOCKS), fingerprint], axis=0)
+        rows = np.flatnonzero(np.unpackbits(named, count=len(self.fingerprints), bitorder="little"))
+        return rows[BIT_COUNT[self.fingerprints[rows] ^ fingerprint].sum(axis=1, dtype=np.int32) <= RADIUS]
+
+
 class ItemIndex:
-    """Fingerprints of benchmark items; a window's fingerprint is compared with those of all items of its length."""
+    """Benchmark items by length, with tables of their fingerprints' blocks."""
 
     def __init__(self, items: pa.Table, n: int, threshold: float):
         self.n, self.threshold = n, threshold
@@ -45,11 +68,14 @@ class ItemIndex:
                 grams, _ = shingles(own, np.array([0, len(own)]), size)
                 self.items[size].append((item_id, len(grams), self._weights(grams)))
                 fingerprints[size].append(np.packbits(_signs(grams).sum(axis=0) > 0))
+        self.lengths = {size: np.array([count for _, count, _ in rows]) for size, rows in self.items.items()}
+        #: Rows of `items` with as many shingles, and the tables of their fingerprints.
+        self.tables: dict[tuple[int, int], tuple[np.ndarray, BlockTables]] = {}
         for size, found in fingerprints.items():
             self.known[size] = np.unique(np.concatenate([np.fromiter(w, np.uint64) for _, _, w in self.items[size]]))
-            fingerprints[size] = np.stack(found)
-        self.fingerprints = dict(fingerprints)
-        self.lengths = {size: np.array([count for _, count, _ in rows]) for size, rows in self.items.items()}
+            for length in np.unique(self.lengths[size]).tolist():
+                rows = np.flatnonzero(self.lengths[size] == length)
+                self.tables[size, length] = rows, BlockTables(np.stack([found[row] for row in rows.tolist()]))
 
     @staticmethod
     def _weights(grams: np.ndarray) -> dict[int, int]:
@@ -75,13 +101,10 @@ class ItemIndex:
                 continue
             if sums is None:
                 sums = np.concatenate([np.zeros((1, 8 * BLOCKS), np.int32), np.cumsum(_signs(grams), axis=0)])
-            rows = np.flatnonzero(self.lengths[size] == length)
-            items = self.fingerprints[size][rows]
+            rows, tables = self.tables[size, length]
             for start in starts.tolist():
                 window = np.packbits(sums[start + width] - sums[start] > 0)
-                apart = BIT_COUNT[items ^ window]
-                near = apart.sum(axis=1, dtype=np.int32) <= RADIUS
-                for row in rows[near].tolist():
+                for row in rows[tables.within_radius(window)].tolist():
                     item_id, _, weights = self.items[size][row]
                     likeness = self.similarity(self._weights(grams[start:start + width]), weights)
                     if likeness >= self.threshold and likeness > best.get(item_id, (0.0, 0))[0]:

@@ -9,7 +9,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from postlytics.llm import bpe, fuzzy_lines, ngram_join, phrase_fingerprint, quality, repeats, revisits, token_file, toxicity
-from postlytics.llm.decontaminate import find_benchmark_items
+from postlytics.llm.decontaminate import BLOCKS, RADIUS, BlockTables, find_benchmark_items
 from postlytics.llm.grouping import connected_components
 from postlytics.llm.queries import tokenizer_path
 from postlytics.llm.samples import score_documents
@@ -51,6 +51,14 @@ def test_repeated_passages_match_brute_force(spark, documents):
     assert got[None] == (BASE.encode(), 0)
 
 
+def test_texts_that_share_an_id_keep_what_is_their_own(spark):
+    first, second = prose(60), prose(60)
+    rows = [(1, first), (4, first), (4, second), (4, second), (5, second + first)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    assert sorted((row.doc_id, bytes(row.kept).decode()) for row in got)[:4] == sorted([(1, first), (4, ""), (4, second), (4, second)])
+    assert all(row.n_removed == row.n_bytes for row in got if row.doc_id == 5)
+
+
 def test_equal_windows_are_exactly_those_of_equal_bytes():
     data = np.frombuffer(bytes(DRAW.choice(b"ab") for _ in range(3000)), np.uint8)
     numbers = repeats.equal_windows(data, 21)[:-21]
@@ -227,6 +235,9 @@ def test_revisits_take_the_latest_earlier_response(spark):
         3: (2, "resolved", "new"), 4: (1, "changed", None), 5: (None, "missing", None), 6: (None, "missing", None), 7: (2, "unverified", None)}
     assert [tuple(pair) for pair in got[3].headers] == [("Content-Type", "text/html"), ("etag", 'W/"2"'), ("Age", "3")]
     assert revisits.resolve_revisits(records.limit(0)).count() == 0
+    named = ("stored", "page", "part", "outcome", "refers_to", "body_of")
+    twice = revisits.resolve_revisits(records.unionByName(records).withColumns({name: F.lit(name) for name in named})).collect()
+    assert sorted(twice, key=str) == sorted([*got.values(), *got.values()], key=str)
 
 
 def test_empty_tables(spark, documents):
@@ -235,3 +246,15 @@ def test_empty_tables(spark, documents):
     for result in (repeats.remove_repeats(empty), ngram_join.similar_documents(empty), fuzzy_lines.repeated_lines(empty),
                    find_benchmark_items(empty, items), find_benchmark_items(documents, items), bpe.encode_documents(empty, ranks)):
         assert result.count() == 0
+
+
+def test_block_tables_find_all_fingerprints_within_the_radius():
+    draw = np.random.default_rng(4)
+    known = draw.integers(0, 256, (500, BLOCKS), np.uint8)
+    tables = BlockTables(known)
+    for row in range(0, 500, 5):
+        wanted = np.unpackbits(known[row])
+        wanted[draw.choice(8 * BLOCKS, draw.integers(20, 40), replace=False)] ^= 1
+        wanted = np.packbits(wanted)
+        apart = np.unpackbits(known ^ wanted, axis=1).sum(axis=1)
+        assert tables.within_radius(wanted).tolist() == np.flatnonzero(apart <= RADIUS).tolist()
