@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from postlytics import DEFAULT_TZ
-from postlytics.operators.authors import archive_post_rows
 from postlytics.operators.hashtags import with_flags
 from postlytics.operators.posts import timed_posts
 from postlytics.operators.sentiment import WordSets, score_posts
@@ -70,9 +69,8 @@ class Archive:
         """Store what the posts that the post table has from ``days`` add to each local day."""
         if not days:
             return
-        first = keyed.keep_first_by("dt", ["id"])(archive_post_rows(self._rows(spark, days)))
-        # a post that arrived on an earlier day counts there
-        kept = first.join(keyed.read_keyed(spark, self.posts_dir).select("id", "dt"), ["id", "dt"], "left_semi")
+        # a post that arrived on an earlier day is stored, and counts, there
+        kept = keyed.read_keyed(spark, self.posts_dir).where(F.col("dt").isin(days))
         scored = score_posts(with_flags(timed_posts(kept, self.tz)), self.words)
         figures = scored.groupBy(F.to_date("local").alias("day"), "dt").agg(
             F.count(F.lit(1)).alias("posts"), F.sum("is_rt").cast("long").alias("reposts"),

@@ -50,10 +50,10 @@ def duplicate_post_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_posts(spark: SparkSession, tweets: DataFrame, table_root: str, buckets: int = 256) -> DataFrame:
     """Upsert archive rows into the post table at ``table_root``: one row per id, the
-    earliest-arrived copy (smallest dt) wins. Only the id buckets the rows touch are
-    rewritten; merging the same rows again leaves the table unchanged."""
-    incoming = A.archive_post_rows(tweets)
-    return keyed.upsert(spark, table_root, incoming, ["id"], keyed.keep_first_by("dt", ["id"]), buckets)
+    earliest-arrived copy (smallest dt) wins. Rows that arrived after all stored copies only
+    add files; otherwise the id buckets the rows touch are rewritten. Merging the same rows
+    again leaves the table unchanged."""
+    return keyed.merge_first(spark, table_root, A.archive_post_rows(tweets), "dt", ["id"], buckets)
 
 
 def dedupe_archive_posts(spark: SparkSession, tables_dir: str, table_root: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ A merge reads the current rows of the buckets present in the incoming rows (a
 partition filter, so other buckets are never read), reduces current ∪ incoming to one
 row per key, stages the result in a separate folder, and then overwrites just those
 bucket partitions from the staged copy (dynamic partition overwrite). Merging the
-same rows again rewrites the same buckets with the same rows.
+same rows again rewrites the same buckets with the same rows. Where the first row of a key
+stays, ``merge_first`` adds new keys as further files instead.
 """
 
 from __future__ import annotations
@@ -54,6 +55,30 @@ def upsert(spark: SparkSession, root: str, incoming: DataFrame, keys: Sequence[s
     return read_keyed(spark, root)
 
 
+def merge_first(spark: SparkSession, root: str, incoming: DataFrame, order_col: str, keys: Sequence[str],
+                buckets: int = 256) -> DataFrame:
+    """Merge ``incoming`` into the keyed table at ``root``, where each key keeps its first row by ``order_col``.
+
+    Rows that come later than the table's change nothing there, so a merge in order only adds files with the new keys,
+    and costs what it adds. Buckets are rewritten, as by ``upsert``, only if some row comes no later than the table's."""
+    first, stored = keep_first_by(order_col, keys), read_keyed(spark, root)
+    if stored is None:
+        return upsert(spark, root, incoming, keys, first, buckets)
+    staging = run_dir(spark, "merge-staging")
+    first(incoming).write.parquet(f"{staging}/arrived")
+    arrived = spark.read.parquet(f"{staging}/arrived")
+    held = stored.select(*(F.col(name).alias(f"_held_{name}") for name in [*keys, order_col]))
+    same_key = [F.col(name).eqNullSafe(F.col(f"_held_{name}")) for name in keys]
+    held.join(arrived.select(*keys, order_col), same_key).write.parquet(f"{staging}/known")
+    known = spark.read.parquet(f"{staging}/known")
+    in_order = F.coalesce(F.col(f"_held_{order_col}") < F.col(order_col), F.lit(False))
+    if not known.where(~in_order).isEmpty():
+        return upsert(spark, root, arrived, keys, first, buckets)
+    new = arrived.join(known.select(*(f"_held_{name}" for name in keys)), same_key, "left_anti")
+    _write_buckets(new.withColumn(BUCKET, bucket_of(keys, buckets)), root, "append")
+    return read_keyed(spark, root)
+
+
 def _write_buckets(df: DataFrame, path: str, mode: str) -> None:
     """Write one file per bucket: rows are shuffled by bucket first, so each task owns
     whole buckets. With mode 'overwrite' only the buckets present are replaced."""

@@ -35,6 +35,26 @@ def test_a_merge_rewrites_only_touched_buckets(spark, tables_root):
     assert len(changed) == 1
 
 
+def test_a_later_day_only_adds_files(spark):
+    """Posts made up for the test: the second day brings a known id and new ones, the third merge an earlier copy."""
+    user, root = "struct<id:long,screen_name:string>", run_dir(spark, "posts-later")
+    schema = f"id long, created_at string, lang string, text string, user {user}, in_reply_to_user_id long, retweeted_status struct<id:long>, dt string"
+
+    def merge(day, ids):
+        rows = [(number, None, "en", f"{day} {number}", (1, "ann"), None, None, day) for number in ids]
+        table = merge_posts(spark, spark.createDataFrame(rows, schema), root, buckets=4)
+        files = {os.path.join(folder, name) for folder, _, names in os.walk(root) for name in names if name.endswith(".parquet")}
+        return sorted((row.id, row.dt, row.text) for row in table.collect()), files
+
+    _, before = merge("20240302", range(40))
+    rows, after = merge("20240303", [*range(30, 60), 50, None])
+    assert before < after
+    assert rows == [(number, day, f"{day} {number}") for number in range(60) for day in ["20240302" if number < 40 else "20240303"]]
+    rows, _ = merge("20240301", [5, 50, 70])
+    assert [row[:2] for row in rows if row[0] in (5, 6, 50, 51, 70)] == [
+        (5, "20240301"), (6, "20240302"), (50, "20240301"), (51, "20240303"), (70, "20240301")]
+
+
 def test_count_upserts_replace_by_key_and_rebuild_the_same(spark, tables_root):
     from postlytics.plans.series import merge_minute_counts, merged_minute_counts
     d = os.path.join(tables_root, "odd")
