@@ -59,6 +59,19 @@ def test_texts_that_share_an_id_keep_what_is_their_own(spark):
     assert all(row.n_removed == row.n_bytes for row in got if row.doc_id == 5)
 
 
+def test_repeated_passages_shuffle_the_texts_once(spark, tmp_path):
+    spark.createDataFrame(ROWS, "doc_id long, text string").write.parquet(str(tmp_path / "documents"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = repeats.remove_repeats(spark.read.parquet(str(tmp_path / "documents")), 40)
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("ReusedExchange") == 1
+
+
 def test_equal_windows_are_exactly_those_of_equal_bytes():
     data = np.frombuffer(bytes(DRAW.choice(b"ab") for _ in range(3000)), np.uint8)
     numbers = repeats.equal_windows(data, 21)[:-21]
