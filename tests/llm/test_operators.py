@@ -146,6 +146,23 @@ def edit_distance(left: str, right: str) -> int:
     return int(row[-1])
 
 
+def test_lines_that_words_tell_apart_do_not_travel_with_their_texts(spark, monkeypatch):
+    draw, compared = random.Random(7), {"signs": 0, "form": 0}
+    shared = draw.choices(WORDS, k=6)
+    lines = [" ".join(shared + draw.choices(WORDS, k=20)) for _ in range(6)]
+    beside = fuzzy_lines.beside
+
+    def counted(pairs, texts, *columns):
+        compared[columns[-1]] += pairs.count()
+        return beside(pairs, texts, *columns)
+
+    monkeypatch.setattr(fuzzy_lines, "beside", counted)
+    monkeypatch.setattr(fuzzy_lines, "RADIUS", 64)
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    fuzzy_lines.repeated_lines(documents, similarity=0.5).collect()
+    assert compared["signs"] > 0 and compared["form"] == 0
+
+
 def test_edited_lines_match_brute_force(spark):
     """Lines of 2 to 30 words with up to a fifth of the words replaced, or one letter added; made up for the test."""
     lines = []
