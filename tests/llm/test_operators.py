@@ -181,6 +181,30 @@ def test_edited_lines_match_brute_force(spark):
     assert removed == {2 * pair + 1 for pair, alike in enumerate(similar) if alike}
 
 
+def test_lines_with_a_fifth_of_their_words_changed_are_found(spark):
+    """Lines of 20 to 30 words, made up for the test; few runs of four words stay whole in them."""
+    draw, lines = random.Random(11), []
+    for count in [*range(20, 31)] * 60:
+        words = draw.choices(WORDS, k=count)
+        edited = list(words)
+        for place in draw.sample(range(count), count // 5):
+            edited[place] = edited[place][:-1] + "x"
+        lines += [" ".join(words), " ".join(edited)]
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert {row.doc_id for row in fuzzy_lines.repeated_lines(documents).collect()} == set(range(1, len(lines), 2))
+
+
+def test_few_unlike_lines_with_a_common_passage_are_compared(spark, monkeypatch):
+    draw, compared = random.Random(12), []
+    shared = draw.choices(WORDS, k=30)
+    lines = [" ".join(draw.choices(WORDS, k=35) + shared + draw.choices(WORDS, k=35)) for _ in range(60)]
+    beside = fuzzy_lines.beside
+    monkeypatch.setattr(fuzzy_lines, "beside", lambda pairs, *others: compared.append(pairs.count()) or beside(pairs, *others))
+    documents = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert fuzzy_lines.repeated_lines(documents).count() == 0
+    assert sum(compared) < 2 * len(lines)
+
+
 def test_benchmark_items(spark, documents):
     items = spark.createDataFrame([(1, PASSAGE), (2, prose(50)), (3, None), (4, ""), (5, "one"), (1, PASSAGE)], "item_id long, text string")
     found = find_benchmark_items(documents, items).select("doc_id", "item_id", "similarity").distinct().collect()
