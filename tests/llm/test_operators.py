@@ -205,6 +205,14 @@ def test_few_unlike_lines_with_a_common_passage_are_compared(spark, monkeypatch)
     assert sum(compared) < 2 * len(lines)
 
 
+def test_equal_windows_are_found_with_one_sort_key(monkeypatch):
+    monkeypatch.setattr(np, "lexsort", None)    # sorting by several keys takes most of the time on large buckets
+    data = "".join(DRAW.choices("ab", k=300)).encode() * 2 + b"c" * 60
+    found = repeats.equal_windows(np.frombuffer(data, np.uint8), 20)
+    windows = [data[start:start + 20].ljust(20, b"\0") for start in range(len(data))]
+    assert len(set(zip(found.tolist(), windows))) == len(set(found.tolist())) == len(set(windows))
+
+
 def test_benchmark_items(spark, documents):
     items = spark.createDataFrame([(1, PASSAGE), (2, prose(50)), (3, None), (4, ""), (5, "one"), (1, PASSAGE)], "item_id long, text string")
     found = find_benchmark_items(documents, items).select("doc_id", "item_id", "similarity").distinct().collect()
