@@ -239,6 +239,17 @@ def test_encoding_matches_the_library_and_decodes(spark, documents):
     assert sorted(bytes(row.decoded) for row in decoded) == sorted((text or "").encode() for _, text in ROWS)
 
 
+def test_pairs_are_joined_in_rank_order_in_all_words_at_once():
+    """Ranks in random order, so that a joined pair often makes one of lower rank."""
+    ranks = {bytes([value]): value for value in range(256)}
+    for token in dict.fromkeys("".join(DRAW.choices("ab", k=DRAW.randint(2, 5))).encode() for _ in range(60)):
+        ranks[token] = len(ranks)
+    library = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = ["".join(DRAW.choices("ab", k=DRAW.randint(6, 30))) for _ in range(500)]
+    merged = bpe.BytePairCoder(ranks).merge([word.encode() for word in words])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in merged] == [library.encode_ordinary(word) for word in words]
+
+
 def test_elias_fano_selects_every_value():
     for values in ([], [0], [0, 0, 5], sorted(DRAW.randrange(10 ** 6) for _ in range(500)), list(range(0, 9000, 3))):
         coded = token_file.EliasFano.encode(np.array(values, np.int64))
