@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from postlytics.llm import bpe, fuzzy_lines, ngram_join, phrase_fingerprint, quality, repeats, revisits, token_file, toxicity
 from postlytics.llm.decontaminate import BLOCKS, RADIUS, BlockTables, find_benchmark_items
 from postlytics.llm.grouping import connected_components
+from postlytics.llm.pieces import PieceEncoder
 from postlytics.llm.queries import tokenizer_path
 from postlytics.llm.samples import score_documents
 from postlytics.sources.workspace import run_dir
@@ -239,6 +240,14 @@ def test_encoding_matches_the_library_and_decodes(spark, documents):
     assert sorted(bytes(row.decoded) for row in decoded) == sorted((text or "").encode() for _, text in ROWS)
 
 
+def test_words_are_encoded_once_whatever_stands_beside_them():
+    asked = []
+    encoder = PieceEncoder(lambda new: asked.extend(new) or [piece.encode("utf-32-le") for piece in new])
+    texts = ["one two.\ntwo, one", "two\none two, one!", "one  two", None, ""]
+    assert encoder(texts) == [(text or "").encode("utf-32-le") for text in texts]
+    assert sorted(asked) == sorted(["one", " two", ".", "\n", "two", ",", " one", "!", "one  two", ""])
+
+
 def test_pairs_are_joined_in_rank_order_in_all_words_at_once():
     """Ranks in random order, so that a joined pair often makes one of lower rank."""
     ranks = {bytes([value]): value for value in range(256)}
