@@ -164,6 +164,17 @@ def test_lines_that_words_tell_apart_do_not_travel_with_their_texts(spark, monke
     assert compared["signs"] > 0 and compared["form"] == 0
 
 
+def test_blocks_and_parities_of_lines_are_stored_no_more_than_needed(spark, monkeypatch):
+    """They are most of what is known of a line, and the rows of shared blocks outnumber the lines."""
+    columns, stored = [], fuzzy_lines.stored
+    monkeypatch.setattr(fuzzy_lines, "stored", lambda rows: columns.append(rows.schema.simpleString()) or stored(rows))
+    line = prose(30)
+    documents = spark.createDataFrame([(1, line), (2, line + " end"), (3, prose(30))], "doc_id long, text string")
+    assert [tuple(row) for row in fuzzy_lines.repeated_lines(documents).collect()] == [(2, [0])]
+    assert sum("blocks" in names for names in columns) == 1
+    assert not any("bucket" in names and "parities" in names for names in columns)
+
+
 def test_edited_lines_match_brute_force(spark):
     """Lines of 2 to 30 words with up to a fifth of the words replaced, or one letter added; made up for the test."""
     lines = []
