@@ -11,9 +11,9 @@ stays, ``merge_first`` adds new keys as further files instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -55,19 +55,31 @@ def upsert(spark: SparkSession, root: str, incoming: DataFrame, keys: Sequence[s
     return read_keyed(spark, root)
 
 
+def within_ranges(stored: DataFrame, ranges: Mapping[str, tuple]) -> DataFrame:
+    """Rows whose keys lie within ``ranges`` (least and greatest value by column) or are null. Parquet skips files that
+    hold no such key."""
+    for name, (least, greatest) in ranges.items():
+        stored = stored.where(F.col(name).isNull() | F.col(name).between(least, greatest))
+    return stored
+
+
 def merge_first(spark: SparkSession, root: str, incoming: DataFrame, order_col: str, keys: Sequence[str],
                 buckets: int = 256) -> DataFrame:
     """Merge ``incoming`` into the keyed table at ``root``, where each key keeps its first row by ``order_col``.
 
     Rows that come later than the table's change nothing there, so a merge in order only adds files with the new keys,
-    and costs what it adds. Buckets are rewritten, as by ``upsert``, only if some row comes no later than the table's."""
+    and looks keys up in the files that reach into their range only. Where keys grow with time, as post ids do, those are
+    recent ones, however large the table is. Buckets are rewritten, as by ``upsert``, only if some row comes no later
+    than the table's."""
     first, stored = keep_first_by(order_col, keys), read_keyed(spark, root)
     if stored is None:
         return upsert(spark, root, incoming, keys, first, buckets)
-    staging = run_dir(spark, "merge-staging")
-    first(incoming).write.parquet(f"{staging}/arrived")
+    staging, limits = run_dir(spark, "merge-staging"), Observation()
+    first(incoming).observe(limits, *(F.min(name).alias(f"least_{name}") for name in keys),
+                            *(F.max(name).alias(f"greatest_{name}") for name in keys)).write.parquet(f"{staging}/arrived")
     arrived = spark.read.parquet(f"{staging}/arrived")
-    held = stored.select(*(F.col(name).alias(f"_held_{name}") for name in [*keys, order_col]))
+    near = within_ranges(stored, {name: (limits.get[f"least_{name}"], limits.get[f"greatest_{name}"]) for name in keys})
+    held = near.select(*(F.col(name).alias(f"_held_{name}") for name in [*keys, order_col]))
     same_key = [F.col(name).eqNullSafe(F.col(f"_held_{name}")) for name in keys]
     held.join(arrived.select(*keys, order_col), same_key).write.parquet(f"{staging}/known")
     known = spark.read.parquet(f"{staging}/known")

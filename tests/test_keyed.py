@@ -5,6 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from postlytics.plans.authors import merge_posts
+from postlytics.sources import keyed
 from postlytics.sources.workspace import run_dir
 from tests.compare import spark_bag
 
@@ -62,3 +63,28 @@ def test_count_upserts_replace_by_key_and_rebuild_the_same(spark, tables_root):
     first = spark_bag(merge_minute_counts(spark, d, root, buckets=8))
     assert first == spark_bag(merged_minute_counts(spark, d))
     assert spark_bag(merge_minute_counts(spark, d, root, buckets=8)) == first
+
+
+def test_keys_are_looked_up_in_files_that_reach_into_their_range(spark):
+    root = run_dir(spark, "posts-range")
+    for start in (0, 100, 200):
+        spark.range(start, start + 50, numPartitions=1).write.mode("append").parquet(root)
+    near = keyed.within_ranges(spark.read.parquet(root), {"id": (120, 220)})
+    scan = next(line for line in near._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan parquet" in line)
+    assert "GreaterThanOrEqual(id,120)" in scan and "LessThanOrEqual(id,220)" in scan
+    assert sorted(row.id for row in near.collect()) == [*range(120, 150), *range(200, 221)]
+
+
+def test_first_rows_stay_for_null_and_repeated_keys(spark):
+    """Rows made up for the test: the day, null keys and repeated keys come in every mix, and one merge is empty."""
+    root = run_dir(spark, "posts-nulls")
+
+    def merge(day, ids):
+        rows = spark.createDataFrame([(number, day) for number in ids], "id long, dt string")
+        return sorted(map(tuple, keyed.merge_first(spark, root, rows, "dt", ["id"], buckets=2).collect()), key=str)
+
+    assert merge("20240302", [1, 2, 2]) == [(1, "20240302"), (2, "20240302")]
+    assert merge("20240303", [None, None]) == [(1, "20240302"), (2, "20240302"), (None, "20240303")]
+    assert merge("20240304", [None, 9, 9, 2]) == [(1, "20240302"), (2, "20240302"), (9, "20240304"), (None, "20240303")]
+    assert merge("20240305", []) == [(1, "20240302"), (2, "20240302"), (9, "20240304"), (None, "20240303")]
+    assert merge("20240301", [None, 2]) == [(1, "20240302"), (2, "20240301"), (9, "20240304"), (None, "20240301")]
