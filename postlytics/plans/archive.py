@@ -13,7 +13,6 @@ from postlytics.operators.hashtags import with_flags
 from postlytics.operators.posts import timed_posts
 from postlytics.operators.sentiment import WordSets, score_posts
 from postlytics.plans.authors import merge_posts
-from postlytics.sources import keyed
 from postlytics.sources.files import register_day_partition
 
 _FIGURE = "day date, posts long, reposts long, positive long, negative long, dt string"
@@ -45,10 +44,10 @@ class Archive:
             register_day_partition(spark, self.table, day, folder)
         stored = self._stored_days(spark)
         missed = min(set(folders) - stored, default=None)
-        merge_posts(spark, self._rows(spark, list(folders)), self.posts_dir, self.buckets)
+        posts = merge_posts(spark, self._rows(spark, list(folders)), self.posts_dir, self.buckets)
         # a day counts as stored only after the days that it changes are right
-        self._renew(spark, sorted(day for day in stored - set(folders) if missed is not None and day > missed))
-        self._renew(spark, sorted(folders))
+        self._renew(spark, posts, sorted(day for day in stored - set(folders) if missed is not None and day > missed))
+        self._renew(spark, posts, sorted(folders))
 
     def figures(self, spark: SparkSession) -> DataFrame:
         """(day, posts, reposts, positive, negative): one row per local day with an English post."""
@@ -63,14 +62,15 @@ class Archive:
             stored = spark.read.schema(_FIGURE).parquet(self.figures_dir)
         except AnalysisException:
             return set()
-        return {row.dt for row in stored.select("dt").distinct().collect()}
+        # every stored day has one row that says so, see _renew
+        return {row.dt for row in stored.where("day IS NULL").select("dt").collect()}
 
-    def _renew(self, spark: SparkSession, days: list[str]) -> None:
-        """Store what the posts that the post table has from ``days`` add to each local day."""
+    def _renew(self, spark: SparkSession, posts: DataFrame, days: list[str]) -> None:
+        """Store what the rows of the post table ``posts`` from ``days`` add to each local day."""
         if not days:
             return
         # a post that arrived on an earlier day is stored, and counts, there
-        kept = keyed.read_keyed(spark, self.posts_dir).where(F.col("dt").isin(days))
+        kept = posts.where(F.col("dt").isin(days))
         scored = score_posts(with_flags(timed_posts(kept, self.tz)), self.words)
         figures = scored.groupBy(F.to_date("local").alias("day"), "dt").agg(
             F.count(F.lit(1)).alias("posts"), F.sum("is_rt").cast("long").alias("reposts"),
