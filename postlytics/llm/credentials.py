op12_credential_spans: search only texts that hold a pattern, and give up unlikely tokens early

Symptom: Python spent most of its time searching texts without any credential, and rating tokens that fit no format.
Evidence: over 12,000 documents (41 MB) the patterns took 7.3 CPU seconds to search for, in each of two passes, and rating all longer tokens twice took 7.3.
Fix: Arrow's matcher first says which texts of a batch hold a pattern. A token's rating ends once it is too unlikely for a format, and ordinary tokens' odds are only worked out for tokens that fit one.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 537 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 25 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 4033 -> 1514 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 61 -> 22 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 228 -> 168 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField, StructType
@@ -27,10 +29,23 @@ TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
 SPAN = StructType([StructField("kind", StringType()), StructField("start", LongType()), StructField("end", LongType()), StructField("learned", BooleanType())])
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int, str]]:
-    """(kind, start, end, credential) of every match of the patterns, by start and then in the patterns' order."""
+def with_kinds(texts: pa.Array) -> Iterator[tuple[str, list[str]]]:
+    """Every text (null reads as empty) and the kinds whose pattern it may hold.
+
+    Arrow's matcher reads a batch in a fraction of the time that `re` takes, so that `re` only sees the few texts with a
+    match. Arrow takes letters of any script that fold to an ASCII one for the same, so it may name a text too many.
+    """
+    held = [pc.fill_null(pc.match_substring_regex(texts, pattern.pattern, ignore_case=bool(pattern.flags & re.IGNORECASE)), False).to_pylist()
+            for pattern, _, _ in PATTERNS.values()]
+    for text, *flags in zip(texts.to_pylist(), *held):
+        yield text or "", list(compress(PATTERNS, flags))
+
+
+def pattern_spans(text: str, kinds: Iterable[str] = tuple(PATTERNS)) -> list[tuple[str, int, int, str]]:
+    """(kind, start, end, credential) of every match of the kinds' patterns, by start and then in the kinds' order."""
     found = []
-    for kind, (pattern, group, least) in PATTERNS.items():
+    for kind in kinds:
+        pattern, group, least = PATTERNS[kind]
         found += [(kind, *match.span(), match[group]) for match in pattern.finditer(text) if len(match[group]) >= least]
     return sorted(found, key=lambda span: span[1])
 
@@ -56,10 +71,17 @@ class Formats:
 
     def kind_of(self, token: str, least_ratio: float) -> str | None:
         """The likeliest kind, if the token fits its format and is `least_ratio` times (as a logarithm) likelier there than as an ordinary token."""
-        usual, best = self.ordinary.log_likelihood(token) + least_ratio, None
+        fitting = {}
         for kind, (automaton, least) in self.kinds.items():
-            likelihood = automaton.log_likelihood(token)
-            if likelihood >= usual and likelihood >= least * (len(token) + 1):
+            bound = least * (len(token) + 1)
+            likelihood = automaton.log_likelihood(token, bound)
+            if likelihood >= bound:
+                fitting[kind] = likelihood
+        if not fitting:
+            return None  # as for nearly all tokens, mostly after a few characters
+        usual, best = self.ordinary.log_likelihood(token) + least_ratio, None
+        for kind, likelihood in fitting.items():
+            if likelihood >= usual:
                 usual, best = likelihood, kind
         return best
 
@@ -73,10 +95,10 @@ def learn_formats(documents: DataFrame, examples: int = 1_000, least_examples: i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found = set()
-            for text in batch.column("text").to_pylist():
-                spans = pattern_spans(text or "")
+            for text, held in with_kinds(batch.column("text")):
+                spans = pattern_spans(text, held)
                 found.update((kind, value) for kind, _, _, value in spans)
-                found.update((ORDINARY, token) for _, _, token in other_tokens(text or "", spans) if zlib.crc32(token.encode()) % 16 == 0)
+                found.update((ORDINARY, token) for _, _, token in other_tokens(text, spans) if zlib.crc32(token.encode()) % 16 == 0)
             kinds, values = zip(*sorted(found)) if found else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(kinds, pa.string()), pa.array(values, pa.string())], ["kind", "value"])
 
@@ -108,10 +130,10 @@ def find_credentials(documents: DataFrame, formats: Formats, least_ratio: float
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             first, rows = [0], []
-            for text in batch.column("text").to_pylist():
-                spans = pattern_spans(text or "")
+            for text, held in with_kinds(batch.column("text")):
+                spans = pattern_spans(text, held)
                 found = [(kind, start, end, False) for kind, start, end, _ in spans]
-                for start, end, token in other_tokens(text or "", spans):
+                for start, end, token in other_tokens(text, spans):
                     kind = formats.kind_of(token, least_ratio)
                     if kind:
                         found.append((kind, start, end, True))

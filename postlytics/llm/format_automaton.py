@@ -76,12 +76,17 @@ class Automaton:
     #: Characters that a state has not seen share the weight of one example.
     alphabet: int = 96
 
-    def log_likelihood(self, text: str) -> float:
-        """Natural logarithm of the probability of exactly this text. An unseen character leaves the state unchanged."""
+    def log_likelihood(self, text: str, least: float = -math.inf) -> float:
+        """Natural logarithm of the probability of exactly this text, or minus infinity as soon as it is below `least`.
+
+        An unseen character leaves the state unchanged.
+        """
         total, state = 0.0, self.states[0]
         for character in text:
             step = state.steps.get(character)
             total += math.log(((step[1] if step else 0) + 1 / self.alphabet) / (state.visits + 1))
+            if total < least:
+                return -math.inf  # every further character only makes it less likely
             state = self.states[step[0]] if step else state
         return total + math.log((state.ends + 1 / self.alphabet) / (state.visits + 1))
 

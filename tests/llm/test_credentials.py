@@ -5,9 +5,10 @@ import random
 import re
 import string
 
+import pyarrow as pa
 import pytest
 
-from postlytics.llm.credentials import find_credentials, learn_formats
+from postlytics.llm.credentials import Formats, find_credentials, learn_formats, pattern_spans, with_kinds
 from postlytics.llm.format_automaton import infer
 from postlytics.llm.queries import credential_spans
 
@@ -61,6 +62,33 @@ def test_rows_of_all_kinds(spark, formats):
         (0, []), (1, []), (1, [(0, 16)]), (1, [(0, 16)]), (2, []), (3, [(1_000_000, 1_000_016)])]
 
 
+def test_only_texts_with_a_match_are_searched():
+    texts = ["nothing here", None, "a password, a secret and a token", "Token: x", "AKIA7 and 0123456789abcdef", "to\u212aen=abcdefghijklm", ""]
+    named = list(with_kinds(pa.array(texts)))
+    assert named == list(zip([text or "" for text in texts], [[], [], [], ["assign"], ["access", "hex"], ["assign"], []]))
+    assert [pattern_spans(text, kinds) for text, kinds in named] == [pattern_spans(text) for text, _ in named]
+
+
+def test_unlikely_tokens_are_given_up_early_without_changing_the_kind():
+    chance = random.Random(8)
+    examples = {kind: [made_up(chance, prefix, 16, letters) for _ in range(200)] for kind, prefix, letters in
+                [("assign", "zz_", LETTERS), ("access", "AKIA", string.ascii_uppercase), ("hex", "", "0123456789abcdef"), ("usual", "", string.ascii_lowercase)]}
+    automata = {kind: infer(values) for kind, values in examples.items()}
+    usual = automata.pop("usual")
+    formats = Formats({kind: (automaton, -3.5) for kind, automaton in automata.items()}, usual)
+
+    def likeliest(token, ratio):
+        known = {kind: automaton.log_likelihood(token) for kind, automaton in automata.items()}
+        fitting = [kind for kind in known if known[kind] >= max(usual.log_likelihood(token) + ratio, -3.5 * (len(token) + 1))]
+        return max(fitting, key=known.get, default=None)
+
+    tokens = [value for values in examples.values() for value in values]
+    found = [formats.kind_of(token, ratio) for ratio in (10.0, -5.0) for token in tokens]
+    assert found == [likeliest(token, ratio) for ratio in (10.0, -5.0) for token in tokens]
+    assert set(found) == {"assign", "access", "hex", None}
+    assert automata["access"].log_likelihood("not a key", -5.0) == float("-inf")
+
+
 def test_no_documents(spark):
     none = spark.createDataFrame([], DOCUMENTS)
     formats = learn_formats(none)
