op4_benchmark_leaks: compare many windows of a text with the benchmark at once

Symptom: nearly all of the Python time went into single small NumPy calls, some for each window of a text that shares words with the benchmark.
Evidence: over 12,000 documents (41 MB), 187,662 windows of 312 texts were looked up one by one; that took 13.5 of 15.2 CPU seconds.
Fix: the windows of a text are looked up together, in parts of bounded size, and the running sums of a text are kept once instead of copied.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 376 -> 201 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2628 -> 1056 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 74 -> 28 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 242 -> 161 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,6 +21,8 @@ RADIUS = 2 * BLOCKS - 1
 BIT_COUNT = np.array([bin(value).count("1") for value in range(256)], np.uint8)
 #: Characters of benchmark text that one pass over the documents looks for at most.
 PASS_CHARS = 8_000_000
+#: Pairs of a window and an item that are looked at together, at a few bytes each.
+PAIRS_AT_ONCE = 1 << 16
 
 
 def _signs(hashes: np.ndarray) -> np.ndarray:
@@ -47,9 +49,16 @@ class BlockTables:
                 np.bitwise_or.at(self.tables[block], (fingerprints[:, block] ^ change, row >> 3), (1 << (row & 7)).astype(np.uint8))
 
     def within_radius(self, fingerprint: np.ndarray) -> np.ndarray:
-        named = np.bitwise_or.reduce(self.tables[np.arange(BLOCKS), fingerprint], axis=0)
-        rows = np.flatnonzero(np.unpackbits(named, count=len(self.fingerprints), bitorder="little"))
-        return rows[BIT_COUNT[self.fingerprints[rows] ^ fingerprint].sum(axis=1, dtype=np.int32) <= RADIUS]
+        return self.pairs_within_radius(fingerprint[np.newaxis])[1]
+
+    def pairs_within_radius(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every pair of one of these fingerprints and a known one within RADIUS bits, as rows of both, in order."""
+        named = self.tables[0][fingerprints[:, 0]]
+        for block in range(1, BLOCKS):
+            named |= self.tables[block][fingerprints[:, block]]
+        wanted, rows = np.nonzero(np.unpackbits(named, axis=1, count=len(self.fingerprints), bitorder="little"))
+        near = BIT_COUNT[self.fingerprints[rows] ^ fingerprints[wanted]].sum(axis=1, dtype=np.int32) <= RADIUS
+        return wanted[near], rows[near]
 
 
 class ItemIndex:
@@ -100,11 +109,14 @@ class ItemIndex:
             if not len(starts):
                 continue
             if sums is None:
-                sums = np.concatenate([np.zeros((1, 8 * BLOCKS), np.int32), np.cumsum(_signs(grams), axis=0)])
+                sums = np.zeros((len(grams) + 1, 8 * BLOCKS), np.int32)
+                np.cumsum(_signs(grams), axis=0, out=sums[1:])
             rows, tables = self.tables[size, length]
-            for start in starts.tolist():
-                window = np.packbits(sums[start + width] - sums[start] > 0)
-                for row in rows[tables.within_radius(window)].tolist():
+            # windows are compared many at a time, fewer where there are many items
+            step = max(1, PAIRS_AT_ONCE // max(len(rows), 8 * BLOCKS))
+            for part in np.split(starts, range(step, len(starts), step)):
+                windows, found = tables.pairs_within_radius(np.packbits(sums[part + width] - sums[part] > 0, axis=1))
+                for start, row in zip(part[windows].tolist(), rows[found].tolist()):
                     item_id, _, weights = self.items[size][row]
                     likeness = self.similarity(self._weights(grams[start:start + width]), weights)
                     if likeness >= self.threshold and likeness > best.get(item_id, (0.0, 0))[0]:

@@ -8,12 +8,13 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from postlytics.llm import bpe, fuzzy_lines, ngram_join, phrase_fingerprint, quality, repeats, revisits, token_file, toxicity
+from postlytics.llm import bpe, decontaminate, fuzzy_lines, ngram_join, phrase_fingerprint, quality, repeats, revisits, token_file, toxicity
 from postlytics.llm.decontaminate import BLOCKS, RADIUS, BlockTables, find_benchmark_items
 from postlytics.llm.grouping import connected_components
 from postlytics.llm.pieces import PieceEncoder
 from postlytics.llm.queries import tokenizer_path
 from postlytics.llm.samples import score_documents
+from postlytics.llm.text_arrays import shingles, utf8, words
 from postlytics.sources.workspace import run_dir
 
 DRAW = random.Random(5)
@@ -351,3 +352,19 @@ def test_block_tables_find_all_fingerprints_within_the_radius():
         wanted = np.packbits(wanted)
         apart = np.unpackbits(known ^ wanted, axis=1).sum(axis=1)
         assert tables.within_radius(wanted).tolist() == np.flatnonzero(apart <= RADIUS).tolist()
+
+
+def test_windows_are_compared_many_at_a_time_with_the_same_result(monkeypatch):
+    """Items of several lengths, one of them twice, in a text that repeats them with changed words."""
+    passage = WORDS[:120]
+    items = pa.table({"item_id": [1, 2, 3, None], "text": [" ".join(part) for part in (passage[:40], passage[20:60], passage[:40], passage[30:100])]})
+    text = " ".join([*passage, "other", *passage[:18], "changed", *passage[19:]])
+    index = decontaminate.ItemIndex(items, 5, 0.8)
+    hashes, _, first = words(*utf8(pa.array([text]), lower=True))
+    grams, _ = shingles(hashes, first, 5)
+    known = np.stack([np.packbits(bits) for bits in np.eye(8 * BLOCKS, dtype=np.uint8)])
+    wanted, rows = BlockTables(known).pairs_within_radius(known[:3])
+    assert wanted.tolist() == np.repeat([0, 1, 2], len(known)).tolist() and rows.tolist() == [*range(len(known))] * 3
+    together = index.find(grams, 5)
+    monkeypatch.setattr(decontaminate, "PAIRS_AT_ONCE", 1)
+    assert together == index.find(grams, 5) == {1: (1.0, 0), 2: (1.0, 20), 3: (1.0, 0), None: (1.0, 30)}
